@@ -119,6 +119,7 @@ def sweep_discrepancy_rules(
     thresholds: Sequence[int] = (15,),
     hours: Sequence[int] = (3,),
     funcs: Sequence[str] = ("median",),
+    run_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Every (threshold, hours, aggregate) rule over paired slots, in one pass.
 
@@ -127,7 +128,11 @@ def sweep_discrepancy_rules(
     per (station, name) whose aggregate percent reaches its threshold, with
     the aggregate rounded to 2 decimals as ``diff_pct``. The output equals the
     union of the single-rule runs, duplicates kept.
+
+    ``run_keys`` (for example ``run_at`` in a backfill) evaluates many
+    independent runs at once, each with its own anchor.
     """
+    run_keys = list(run_keys)
     hour_list = sorted(set(int(h) for h in hours))
     func_list = list(dict.fromkeys(funcs))
     threshold_list = sorted(set(int(t) for t in thresholds))
@@ -138,17 +143,23 @@ def sweep_discrepancy_rules(
             [], "substation_id string, substation_name string, diff_pct double, "
             "threshold_pct int, last_n_hours int, diff_func string"
         )
-    anchored = with_anchor(diffs.select(*STATION, "ts", "imdas_scada_diff_pct"), latest_ts_frame(diffs))
+    base = diffs.select(*run_keys, *STATION, "ts", "imdas_scada_diff_pct")
+    if run_keys:
+        anchors = diffs.groupBy(*run_keys).agg(F.max("ts").alias("anchor"))
+        anchored = base.join(anchors, run_keys)
+    else:
+        anchored = with_anchor(base, latest_ts_frame(diffs))
     windows = F.filter(
         F.array(*[F.lit(h) for h in hour_list]),
         lambda h: F.col("ts") >= hours_before("anchor", h),
     )
     fanned = anchored.withColumn("last_n_hours", F.explode(windows))
     pct = F.col("imdas_scada_diff_pct")
-    scored = fanned.groupBy(*STATION, "last_n_hours").agg(
+    scored = fanned.groupBy(*run_keys, *STATION, "last_n_hours").agg(
         *[score_function(f)(pct).alias(f"agg_{f}") for f in func_list]
     )
     long = scored.select(
+        *run_keys,
         *STATION,
         "last_n_hours",
         F.explode(
@@ -159,11 +170,12 @@ def sweep_discrepancy_rules(
                 ]
             )
         ).alias("s"),
-    ).select(*STATION, "last_n_hours", "s.diff_func", "s.agg")
+    ).select(*run_keys, *STATION, "last_n_hours", "s.diff_func", "s.agg")
     ruled = long.withColumn(
         "threshold_pct", F.explode(F.array(*[F.lit(t) for t in threshold_list]))
     ).where(F.col("agg") >= F.col("threshold_pct"))
     return ruled.select(
+        *run_keys,
         "substation_id",
         "substation_name",
         round2("agg").alias("diff_pct"),

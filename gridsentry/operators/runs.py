@@ -276,18 +276,13 @@ def run_invariant_violations(
     )
 
 
-def assert_no_violations(violations: DataFrame) -> DataFrame:
-    """Strict mode: a query over the violations that fails when any exists.
+def fail_on_rows(violations: DataFrame) -> DataFrame:
+    """Strict mode: the same rows, but evaluating the query fails if there is any.
 
-    ``raise_error`` runs inside the executors, so nothing is collected.
+    ``raise_error`` runs inside the executors, so nothing is collected to
+    decide; an empty result passes through unchanged.
     """
-    return violations.select(
-        F.when(
-            F.lit(True),
-            F.raise_error(
-                F.format_string(
-                    "run check failed for %s %s run %s", "substation_id", "source_tag", "repeat_group"
-                )
-            ),
-        ).alias("error")
+    message = F.format_string(
+        "run check failed: %s %s run %s", F.col("substation_id"), F.col("source_tag"), F.col("repeat_group")
     )
+    return violations.withColumn("_check", F.raise_error(message)).drop("_check")
