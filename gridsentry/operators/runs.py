@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsentry.functions.columns import truncate_seconds
@@ -39,19 +39,20 @@ DAY_SECONDS = 86400
 _ORDER = ["ts", "auto_index"]
 
 
-def _order_struct() -> Column:
-    return F.struct(*[F.col(c) for c in _ORDER])
-
-
 def _label_local_runs(rows: DataFrame, keys: Sequence[str], value: str, bucket_seconds: int) -> DataFrame:
     keys = list(keys)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*_ORDER)
     v = F.col(value)
     prev = F.lag(v).over(w)
     starts = F.when(v.isNotNull() & prev.isNotNull() & (v == prev), 0).otherwise(1)
-    labeled = rows.withColumn("_bucket", truncate_seconds("ts", bucket_seconds)).withColumn(
-        "_local_run",
-        F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    labeled = rows.withColumn("_bucket", truncate_seconds("ts", bucket_seconds)).withColumns(
+        {
+            "_local_run": F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            # First and last row of the bucket, so the bucket summary below is
+            # a plain aggregate instead of an ordering by (ts, auto_index).
+            "_is_first": F.lag(F.lit(1)).over(w).isNull(),
+            "_is_last": F.lead(F.lit(1)).over(w).isNull(),
+        }
     )
     # Same hash partitioning as above (a subset of the keys), so no new shuffle.
     piece = Window.partitionBy(*keys, "_bucket", "_local_run")
@@ -61,13 +62,13 @@ def _label_local_runs(rows: DataFrame, keys: Sequence[str], value: str, bucket_s
 def _bucket_links(labeled: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per (series, bucket): offset and continuation flag plus boundary run lengths."""
     keys = list(keys)
-    order = _order_struct()
+    first, last = F.col("_is_first"), F.col("_is_last")
     summary = labeled.groupBy(*keys, "_bucket").agg(
         F.max("_local_run").alias("_n_local"),
-        F.min_by(F.col(value), order).alias("_first_value"),
-        F.max_by(F.col(value), order).alias("_last_value"),
-        F.min_by(F.col("_piece_len"), order).alias("_first_len"),
-        F.max_by(F.col("_piece_len"), order).alias("_last_len"),
+        F.max(F.when(first, F.col(value))).alias("_first_value"),
+        F.max(F.when(last, F.col(value))).alias("_last_value"),
+        F.max(F.when(first, F.col("_piece_len"))).alias("_first_len"),
+        F.max(F.when(last, F.col("_piece_len"))).alias("_last_len"),
     )
     w = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last_value").over(w)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridsentry.functions.columns import hours_before, is_solar_night
 from gridsentry.operators.prepare import latest_ts_frame, with_anchor
 from gridsentry.operators.runs import SERIES, flag_runs, run_table
+from gridsentry.session import materialize
 
 HOUR_SECONDS = 3600
 RULE_KEY = "last_hours"
@@ -80,6 +81,7 @@ def evaluate_stuck_rules(
     min_repeats: Sequence[int] = (4,),
     run_keys: Sequence[str] = (),
     bucket_seconds: int = HOUR_SECONDS,
+    materialize_flags: bool = True,
 ) -> StuckResult:
     """Flags, kept series, evidence and summary of the stuck-value rules.
 
@@ -105,6 +107,10 @@ def evaluate_stuck_rules(
         flagged = labeled.join(rules_frame(spark, pairs), RULE_KEY).where(
             F.col("num_repeats") >= F.col("min_repeats")
         )
+        if materialize_flags:
+            # Flags feed the kept series, the evidence, the summary and the
+            # reports; computing them once is cheaper than once per output.
+            flagged = materialize(flagged)
     flags = flagged.select(*series, "ts", "auto_index", "repeat_group", "num_repeats").distinct()
     first = flagged.groupBy(*series).agg(
         F.min_by(F.col("attribute_1"), F.struct("ts", "auto_index")).alias("first_value")

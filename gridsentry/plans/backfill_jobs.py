@@ -20,6 +20,7 @@ from gridsentry.operators import discrepancy as disc
 from gridsentry.operators import prepare, stuck
 from gridsentry.operators.prepare import ts_literal
 from gridsentry.plans.common import Tables, default_period
+from gridsentry.session import materialize
 
 LOOKBACK_HOURS = 4
 
@@ -79,8 +80,12 @@ def hourly_stuck_backfill(
     t = Tables(spark, data_dir)
     start, end = default_period(t, start, end)
     rows = period_rows(t, start, end, LOOKBACK_HOURS)
-    pulled = prepare.enrich_readings(prepare.round_readings(rows), t.substations)
-    result = stuck.evaluate_stuck_rules(fan_out(pulled, start, end), hours, min_repeats, run_keys=["run_at"])
+    pulled = materialize(prepare.enrich_readings(prepare.round_readings(rows), t.substations))
+    # A (run, feed) series spans one 4-hour pull, so one bucket per series
+    # already bounds a task by a single pull of a single feed.
+    result = stuck.evaluate_stuck_rules(
+        fan_out(pulled, start, end), hours, min_repeats, run_keys=["run_at"], bucket_seconds=86400
+    )
     return result.summary
 
 

@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from gridsentry.operators import prepare, reports, runs, stuck
 from gridsentry.plans.common import Tables, resolve_as_of
+from gridsentry.session import materialize
 
 LOOKBACK_HOURS = 4
 
 
 def pulled_rounded(t: Tables, as_of, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """The hourly pull, rounded to 2 decimals and joined to the master."""
+    """The hourly pull, rounded to 2 decimals and joined to the master.
+
+    The pull is bounded by the lookback and feeds the anchor, the runs and the
+    evidence, so it is materialized once instead of being rescanned for each.
+    """
     pulled = prepare.lookback(t.readings, as_of, lookback_hours)
-    return prepare.enrich_readings(prepare.round_readings(pulled), t.substations)
+    return materialize(prepare.enrich_readings(prepare.round_readings(pulled), t.substations))
 
 
 def evaluate(
