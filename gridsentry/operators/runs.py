@@ -278,12 +278,16 @@ def run_invariant_violations(
 
 
 def fail_on_rows(violations: DataFrame) -> DataFrame:
-    """Strict mode: the same rows, but evaluating the query fails if there is any.
+    """Strict mode: raise if there is any violation, else return the (empty) result.
 
-    ``raise_error`` runs inside the executors, so nothing is collected to
-    decide; an empty result passes through unchanged.
+    Only one row is fetched to decide (``limit(1)``), so nothing large reaches
+    the driver.
     """
-    message = F.format_string(
-        "run check failed: %s %s run %s", F.col("substation_id"), F.col("source_tag"), F.col("repeat_group")
-    )
-    return violations.withColumn("_check", F.raise_error(message)).drop("_check")
+    first = violations.limit(1).collect()
+    if first:
+        r = first[0]
+        raise ValueError(
+            f"run check failed: {r['substation_id']} {r['source_tag']} run {r['repeat_group']} "
+            f"has {r['n_rows']} rows, {r['n_values']} values, {r['n_lengths']} lengths"
+        )
+    return violations
