@@ -49,6 +49,8 @@ def window_rows(pulled: DataFrame, hours: Sequence[int], run_keys: Sequence[str]
     """
     hour_list = sorted(set(int(h) for h in hours))
     if run_keys:
+        # One row per run; AQE broadcasts it once its size is measured, and the
+        # shuffle on the run key spreads the fanned-out rows over all tasks.
         anchors = pulled.groupBy(*run_keys).agg(F.max("ts").alias("anchor"))
         anchored = pulled.join(anchors, list(run_keys))
     else:
