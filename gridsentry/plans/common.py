@@ -21,6 +21,11 @@ class Tables:
     def readings(self) -> DataFrame:
         return tables.read_readings(self.spark, self.root)
 
+    @property
+    def stored_readings(self) -> DataFrame:
+        """Power columns exactly as stored (NaN kept)."""
+        return tables.read_readings(self.spark, self.root, keep_nan=True)
+
     @property
     def readings_all_columns(self) -> DataFrame:
         return tables.read_readings(self.spark, self.root, all_columns=True)

@@ -10,7 +10,6 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridsentry.functions.columns import NIGHT_END, NIGHT_START, SOLAR
 from gridsentry.operators import prepare
@@ -22,12 +21,12 @@ def lookback_readings(
 ) -> DataFrame:
     """Readings from ``as_of - hours`` onward: the pull of every hourly job."""
     t = Tables(spark, data_dir)
-    return prepare.lookback(t.readings, resolve_as_of(t, as_of), hours)
+    return prepare.lookback(t.stored_readings, resolve_as_of(t, as_of), hours)
 
 
 def trailing_window(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
     """Readings within ``hours`` of the newest timestamp, with that anchor on each row."""
-    return prepare.trailing_window(Tables(spark, data_dir).readings, hours)
+    return prepare.trailing_window(Tables(spark, data_dir).stored_readings, hours)
 
 
 def round_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def round_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with the master's name, energy type and capacity."""
     t = Tables(spark, data_dir)
-    return prepare.enrich_readings(t.readings, t.substations)
+    return prepare.enrich_readings(t.stored_readings, t.substations)
 
 
 def solar_night_mask(
@@ -46,18 +45,18 @@ def solar_night_mask(
 ) -> DataFrame:
     """Enriched readings without solar night rows."""
     t = Tables(spark, data_dir)
-    return prepare.mask_solar_night(prepare.enrich_readings(t.readings, t.substations), start, end)
+    return prepare.mask_solar_night(prepare.enrich_readings(t.stored_readings, t.substations), start, end)
 
 
 def energy_type_filter(spark: SparkSession, data_dir: str, kind: str = SOLAR) -> DataFrame:
     """Enriched readings of stations of one energy type (exact match)."""
     t = Tables(spark, data_dir)
-    return prepare.only_energy_type(prepare.enrich_readings(t.readings, t.substations), kind)
+    return prepare.only_energy_type(prepare.enrich_readings(t.stored_readings, t.substations), kind)
 
 
 def station_selection(spark: SparkSession, data_dir: str, ids: Iterable[str] | None = None) -> DataFrame:
     """Readings of the listed stations; ``None`` keeps all."""
-    return prepare.select_stations(Tables(spark, data_dir).readings, ids)
+    return prepare.select_stations(Tables(spark, data_dir).stored_readings, ids)
 
 
 def latest_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +72,3 @@ def report_span(
     pulled = prepare.lookback(t.readings, resolve_as_of(t, as_of), hours)
     return prepare.report_span(pulled.select("ts"))
 
-
-def hourly_pull_columns(df: DataFrame) -> DataFrame:
-    return df.select("auto_index", "substation_id", "source_tag", "ts", F.col("attribute_1"))

@@ -1,4 +1,4 @@
 -- Readings from 4 hours before the newest reading time onward.
 SELECT auto_index, substation_id, source_tag, ts,
-       CASE WHEN isnan(attribute_1) THEN NULL ELSE attribute_1 END AS attribute_1
+       attribute_1
 FROM readings WHERE ts >= (SELECT max(ts) FROM readings) - INTERVAL 4 HOUR

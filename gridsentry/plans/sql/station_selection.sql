@@ -1,4 +1,4 @@
 -- With no station list every reading is selected.
 SELECT auto_index, substation_id, source_tag, ts,
-       CASE WHEN isnan(attribute_1) THEN NULL ELSE attribute_1 END AS attribute_1
+       attribute_1
 FROM readings

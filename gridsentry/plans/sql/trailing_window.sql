@@ -1,5 +1,5 @@
 -- Readings within 3 hours of the newest timestamp, with that anchor on each row.
 WITH anchor AS (SELECT max(ts) AS anchor FROM readings)
 SELECT auto_index, substation_id, source_tag, ts,
-       CASE WHEN isnan(attribute_1) THEN NULL ELSE attribute_1 END AS attribute_1, anchor.anchor
+       attribute_1, anchor.anchor
 FROM readings, anchor WHERE ts >= anchor.anchor - INTERVAL 3 HOUR

@@ -85,15 +85,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_readings(spark: SparkSession, root: str, *, all_columns: bool = False) -> DataFrame:
-    """The readings fact table with NaN turned into NULL in the power column.
-
-    By default only the columns the detectors use are selected, which prunes
-    the unused attributes from the Parquet read schema.
+def read_readings(
+    spark: SparkSession, root: str, *, all_columns: bool = False, keep_nan: bool = False
+) -> DataFrame:
+    """The readings fact table, by default with NaN turned into NULL in the power column.
+
+    Only the columns the detectors use are selected unless ``all_columns``,
+    which prunes the unused attributes from the Parquet read schema.
+    ``keep_nan`` returns the stored values unchanged.
     """
     df = read_table(spark, root, "readings")
     if not all_columns:
         df = df.select(*POWER_COLUMNS)
+    if keep_nan:
+        return df
     return df.withColumn("attribute_1", nan_to_null("attribute_1"))
 
 
@@ -127,3 +132,32 @@ def latest_reading_time(readings: DataFrame):
     stored table instead of running on the wall clock.
     """
     return readings.agg(F.max("ts").alias("m")).first()["m"]
+
+
+def read_readings_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    lower_index: int,
+    upper_index: int,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Readings straight from the operational database.
+
+    The read is split into ``num_partitions`` parallel range queries on
+    ``auto_index`` (the increasing surrogate key), so no single connection
+    pulls the whole table; filters on the result are pushed into each query.
+    """
+    df = spark.read.jdbc(
+        url,
+        table,
+        column="auto_index",
+        lowerBound=lower_index,
+        upperBound=upper_index,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+    return df.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA.fields]
+    ).withColumn("attribute_1", nan_to_null("attribute_1"))
