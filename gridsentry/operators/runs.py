@@ -36,6 +36,35 @@ from gridsentry.functions.columns import truncate_seconds
 SERIES = ["substation_id", "source_tag"]
 DAY_SECONDS = 86400
 
+# Series up to this many rows are sorted whole in one task; a larger series
+# anywhere in the input switches the job to the bucketed two-level plan.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def largest_series(rows: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest series: one aggregation, combined map-side."""
+    top = rows.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(top["m"] or 0) if top is not None else 0
+
+
+def _fits_one_task(rows: DataFrame, keys: Sequence[str], max_series_rows: int | None) -> bool:
+    return max_series_rows is not None and largest_series(rows, keys) <= max_series_rows
+
+
+def _label_whole_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Single-level plan: one ordered window per series, for series known to be small."""
+    w = Window.partitionBy(*keys).orderBy(*_ORDER)
+    v = F.col(value)
+    prev = F.lag(v).over(w)
+    starts = F.when(v.isNotNull() & prev.isNotNull() & (v == prev), 0).otherwise(1)
+    labeled = rows.withColumn(
+        "repeat_group",
+        F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
+    )
+    return labeled.withColumn(
+        "num_repeats", F.count(F.lit(1)).over(Window.partitionBy(*keys, "repeat_group")).cast("bigint")
+    )
+
 _ORDER = ["ts", "auto_index"]
 
 
@@ -137,12 +166,18 @@ def flag_runs(
     keys: Sequence[str] = SERIES,
     value: str = "attribute_1",
     bucket_seconds: int = DAY_SECONDS,
+    max_series_rows: int | None = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Every row with its run number ``repeat_group`` and run length ``num_repeats``.
 
     ``rows`` needs the ``keys`` columns, ``ts``, ``auto_index`` and ``value``.
+    When the largest series has at most ``max_series_rows`` rows, each series
+    is sorted whole in one task; otherwise (or with ``None``) the bucketed
+    two-level plan bounds every task by one bucket of one series.
     """
     keys = list(keys)
+    if _fits_one_task(rows, keys, max_series_rows):
+        return _label_whole_series(rows, keys, value).select(*rows.columns, "repeat_group", "num_repeats")
     labeled = _label_local_runs(rows, keys, value, bucket_seconds)
     links = _bucket_links(labeled, keys, value)
     joined = labeled.join(links, [*keys, "_bucket"])
@@ -163,13 +198,24 @@ def run_table(
     keys: Sequence[str] = SERIES,
     value: str = "attribute_1",
     bucket_seconds: int = DAY_SECONDS,
+    max_series_rows: int | None = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """One row per run: keys, ``repeat_group``, ``first_ts``, ``last_ts``, ``value``, ``num_repeats``.
 
-    Built from run pieces (one row per run per bucket), so rows are never
-    joined back and a run spanning many buckets is merged from its pieces.
+    In the two-level plan runs are built from run pieces (one row per run per
+    bucket), so rows are never joined back and a run spanning many buckets is
+    merged from its pieces. ``max_series_rows`` chooses the plan as in
+    ``flag_runs``.
     """
     keys = list(keys)
+    if _fits_one_task(rows, keys, max_series_rows):
+        labeled = _label_whole_series(rows, keys, value)
+        return labeled.groupBy(*keys, "repeat_group").agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max(value).alias("value"),
+            F.count(F.lit(1)).cast("bigint").alias("num_repeats"),
+        )
     labeled = _label_local_runs(rows, keys, value, bucket_seconds)
     links = _bucket_links(labeled, keys, value)
     pieces = labeled.groupBy(*keys, "_bucket", "_local_run").agg(

@@ -28,3 +28,17 @@ def test_query_matches_reference_sql(spark, name, scale):
     cols, expected = duckdb_rows(folder, SQL[name])
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     assert multiset(got) == multiset(expected), diff_report(got, expected)
+
+
+@pytest.mark.parametrize("name", ["value_runs", "run_flags_on_readings", "stuck_value_evidence"])
+def test_two_level_run_plan_matches_reference_sql(spark, name, monkeypatch):
+    """The bucketed plan that hot feeds get gives the same rows as the SQL."""
+    from gridsentry.operators import runs
+
+    monkeypatch.setattr(runs, "SINGLE_TASK_ROWS", None)
+    for fn in (runs.flag_runs, runs.run_table):
+        monkeypatch.setattr(fn, "__defaults__", fn.__defaults__[:-1] + (None,))
+    folder = data_dir("odd")
+    got = JOBS[name](spark, folder).collect()
+    _, expected = duckdb_rows(folder, SQL[name])
+    assert multiset(got) == multiset(expected), diff_report(got, expected)
