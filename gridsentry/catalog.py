@@ -77,4 +77,6 @@ JOBS = {
     "repeat_rule_counts": stuck_jobs.repeat_rule_counts,
     "run_invariant_violations": stuck_jobs.run_invariant_violations,
     "top_stuck_series": stuck_jobs.top_stuck_series,
+    "meter_zero_while_scada_live": profile_jobs.meter_zero_while_scada_live,
+    "feed_clock_faults": profile_jobs.feed_clock_faults,
 }

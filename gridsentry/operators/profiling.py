@@ -128,3 +128,46 @@ def approx_distinct_values(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count(F.lit(1)).alias("n_values"), F.approx_count_distinct(v, rsd).alias("approx_distinct"))
     )
+
+
+def meter_zero_while_scada_live(diffs: DataFrame, min_scada: float = 0.5) -> DataFrame:
+    """Per solar station: paired slots where the meter reads 0 while SCADA reports power.
+
+    ``diffs`` are paired slots (SCADA and meter means per station and ts). A
+    slot counts when the meter mean is exactly 0 and SCADA is at least
+    ``min_scada`` MW, which leaves night noise out. Stations without such a
+    slot are absent.
+    """
+    zero = (F.col("pss_meter_res") == 0) & (F.col("pss_scada_clt") >= F.lit(min_scada))
+    return (
+        diffs.groupBy("substation_id", "substation_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_paired"),
+            F.count_if(zero).alias("n_meter_zero"),
+            F.min(F.when(zero, F.col("ts"))).alias("first_ts"),
+            F.max(F.when(zero, F.col("ts"))).alias("last_ts"),
+        )
+        .where(F.col("n_meter_zero") > 0)
+        .withColumn("zero_share", F.col("n_meter_zero") / F.col("n_paired"))
+    )
+
+
+def feed_clock_faults(readings: DataFrame, earliest: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Feeds delivering device-clock resets: timestamps before ``earliest``.
+
+    Per feed with at least one such row: its rows, the faulty rows, how many
+    distinct faulty timestamps, and the first and last faulty ``auto_index``
+    (when in the delivery order the resets happened).
+    """
+    bad = F.col("ts") < F.lit(earliest).cast("timestamp_ntz")
+    return (
+        readings.groupBy(*SERIES)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(bad).alias("n_faulty"),
+            F.count_distinct(F.when(bad, F.col("ts"))).alias("n_faulty_times"),
+            F.min(F.when(bad, F.col("auto_index"))).alias("first_fault_index"),
+            F.max(F.when(bad, F.col("auto_index"))).alias("last_fault_index"),
+        )
+        .where(F.col("n_faulty") > 0)
+    )

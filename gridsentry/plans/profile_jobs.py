@@ -46,3 +46,19 @@ def orphan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct rounded power values per feed."""
     return profiling.approx_distinct_values(Tables(spark, data_dir).readings)
+
+
+def meter_zero_while_scada_live(spark: SparkSession, data_dir: str, min_scada: float = 0.5) -> DataFrame:
+    """Solar stations whose meter reads 0 while SCADA reports power, over the whole history."""
+    from gridsentry.operators import discrepancy as disc
+
+    t = Tables(spark, data_dir)
+    diffs = disc.paired_slots(t.readings, t.substations)
+    return profiling.meter_zero_while_scada_live(diffs, min_scada).select(
+        "substation_id", "substation_name", "n_paired", "n_meter_zero", "zero_share", "first_ts", "last_ts"
+    )
+
+
+def feed_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeds delivering timestamps from a reset device clock."""
+    return profiling.feed_clock_faults(Tables(spark, data_dir).readings)

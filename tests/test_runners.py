@@ -54,7 +54,7 @@ def test_cli_lists_every_query(capsys):
 
     assert main(["list"]) == 0
     names = capsys.readouterr().out.split()
-    assert "discrepancy_alerts" in names and len(names) == 60
+    assert "discrepancy_alerts" in names and len(names) == 62
 
 
 def test_cli_runs_a_query(spark, scratch):
