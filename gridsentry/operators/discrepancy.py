@@ -51,7 +51,7 @@ def score_function(name: str):
         raise ValueError(f"unknown aggregate {name!r}; use one of {sorted(SCORE_FUNCTIONS)}") from None
 
 
-def _tag_means(tags: Sequence[str]) -> list[Column]:
+def tag_means(tags: Sequence[str]) -> list[Column]:
     return [
         F.avg(F.when(F.col("source_tag") == F.lit(t), F.col("attribute_1"))).alias(tag_column(t))
         for t in tags
@@ -75,7 +75,7 @@ def source_pivot(readings: DataFrame, stations: DataFrame, tags: Sequence[str] =
         "substation_id", "source_tag", "ts", "attribute_1"
     )
     keys = ["energy_type", "capacity", "substation_id", "substation_name", "ts"]
-    return rows.join(master, "substation_id").groupBy(*keys).agg(*_tag_means(tags))
+    return rows.join(master, "substation_id").groupBy(*keys).agg(*tag_means(tags))
 
 
 def paired_slots(readings: DataFrame, stations: DataFrame, kind: str = SOLAR) -> DataFrame:
@@ -98,7 +98,7 @@ def paired_slots(readings: DataFrame, stations: DataFrame, kind: str = SOLAR) ->
     return (
         rows.join(master, "substation_id")
         .groupBy(*keys)
-        .agg(*_tag_means(DEFAULT_TAGS))
+        .agg(*tag_means(DEFAULT_TAGS))
         .where(F.col(scada).isNotNull() & F.col(meter).isNotNull())
     )
 

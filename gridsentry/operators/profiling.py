@@ -131,7 +131,7 @@ def approx_distinct_values(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def meter_zero_while_scada_live(diffs: DataFrame, min_scada: float = 0.5) -> DataFrame:
-    """Per solar station: paired slots where the meter reads 0 while SCADA reports power.
+    """Per station: paired slots where the meter reads 0 while SCADA reports power.
 
     ``diffs`` are paired slots (SCADA and meter means per station and ts). A
     slot counts when the meter mean is exactly 0 and SCADA is at least

@@ -49,12 +49,25 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_zero_while_scada_live(spark: SparkSession, data_dir: str, min_scada: float = 0.5) -> DataFrame:
-    """Solar stations whose meter reads 0 while SCADA reports power, over the whole history."""
+    """Stations whose meter reads 0 while SCADA reports power, over the whole history.
+
+    Any energy type: the fault is in the meter, not in the solar-only percent
+    metric. Names come from the master when the station is listed.
+    """
     from gridsentry.operators import discrepancy as disc
+    from pyspark.sql import functions as F
 
     t = Tables(spark, data_dir)
-    diffs = disc.paired_slots(t.readings, t.substations)
-    return profiling.meter_zero_while_scada_live(diffs, min_scada).select(
+    rows = t.readings.where(F.col("source_tag").isin(*disc.DEFAULT_TAGS) & F.col("attribute_1").isNotNull())
+    scada, meter = (disc.tag_column(x) for x in disc.DEFAULT_TAGS)
+    slots = (
+        rows.groupBy("substation_id", "ts")
+        .agg(*disc.tag_means(disc.DEFAULT_TAGS))
+        .where(F.col(scada).isNotNull() & F.col(meter).isNotNull())
+    )
+    names = t.substations.select("substation_id", "substation_name")
+    found = profiling.meter_zero_while_scada_live(slots.join(names, "substation_id", "left"), min_scada)
+    return found.select(
         "substation_id", "substation_name", "n_paired", "n_meter_zero", "zero_share", "first_ts", "last_ts"
     )
 
