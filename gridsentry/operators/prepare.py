@@ -50,12 +50,13 @@ def up_to(df: DataFrame, as_of: dt.datetime | str) -> DataFrame:
 
 
 def with_anchor(df: DataFrame, anchor: DataFrame, name: str = "anchor") -> DataFrame:
-    """Attach a one-row anchor to every row.
+    """Attach a one-row, one-value aggregate to every row as a scalar subquery.
 
-    ``anchor`` is a global aggregate, so it has exactly one row and broadcasting
-    it is always safe; the anchor is never computed with an unpartitioned window.
+    Spark evaluates the subquery once, before the main query, and uses its
+    value like a literal; no join is needed, and the anchor is never computed
+    with an unpartitioned window.
     """
-    return df.crossJoin(F.broadcast(anchor.select(F.col(anchor.columns[0]).alias(name))))
+    return df.withColumn(name, anchor.select(anchor.columns[0]).scalar())
 
 
 def latest_ts_frame(df: DataFrame, name: str = "anchor") -> DataFrame:

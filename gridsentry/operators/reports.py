@@ -44,14 +44,17 @@ def discrepancy_titles(evidence: DataFrame) -> DataFrame:
 
 
 def _digest(items: DataFrame, span: DataFrame, subject: str) -> DataFrame:
-    agg = items.agg(F.count(F.lit(1)).alias("n_alerts"), F.sort_array(F.collect_list("title")).alias("titles"))
+    """One row: the span (scalar subqueries over ``span``) and the sorted titles."""
+    agg = items.agg(
+        F.count(F.lit(1)).alias("n_alerts"), F.sort_array(F.collect_list("title")).alias("titles")
+    ).withColumns(
+        {"first_ts": span.select("first_ts").scalar(), "last_ts": span.select("last_ts").scalar()}
+    )
     subject_col = F.format_string(
         f"{subject} (%s to %s)", F.date_format("first_ts", "HH:mm"), F.date_format("last_ts", "HH:mm")
     )
-    return (
-        span.crossJoin(agg)
-        .where((F.col("n_alerts") > 0) & F.col("first_ts").isNotNull())
-        .select(subject_col.alias("subject"), "first_ts", "last_ts", "n_alerts", "titles")
+    return agg.where((F.col("n_alerts") > 0) & F.col("first_ts").isNotNull()).select(
+        subject_col.alias("subject"), "first_ts", "last_ts", "n_alerts", "titles"
     )
 
 
