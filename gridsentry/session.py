@@ -22,6 +22,17 @@ SESSION_DEFAULTS = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partitions for an input size, about ``target_bytes`` each.
+
+    For cluster runs set ``spark.sql.shuffle.partitions`` (or AQE's
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``) to this, so
+    that shuffle blocks fit executor memory without spilling; AQE then merges
+    the partitions that turn out small and splits skewed join partitions.
+    """
+    return max(1, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "gridsentry", **conf: str) -> SparkSession:
     """A session with the defaults above; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)

@@ -79,7 +79,12 @@ def merge_into_clean(spark: SparkSession, good: DataFrame, target: str) -> None:
     One write job; its output is committed at the end of the job, so readers
     see either none or all of a load's files.
     """
-    new_rows(spark, good, target).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    rows = new_rows(spark, good, target)
+    # Sorting inside each write task (no extra shuffle, no task per day) keeps
+    # a station's rows together, so row-group statistics let station and time
+    # filters skip most of every file.
+    rows = rows.sortWithinPartitions("date", "substation_id", "source_tag", "ts")
+    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(target)
 
 
 def append_quarantine(bad: DataFrame, quarantine: str) -> None:
