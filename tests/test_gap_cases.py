@@ -10,6 +10,7 @@ from gridsentry.plans import gap_jobs as gj
 from tables import LEVELS, reading, write_tables
 
 AS_OF = dt.datetime(2025, 1, 2, 12, 0)
+# A made-up contact sheet with the usual hand-editing faults.
 CONTACTS = [
     ("SS00001", 1, "Ops.One@example.com ; duty@example.com", "Duty desk"),
     ("SS00001", 1, "duty@example.com", "Duty desk"),

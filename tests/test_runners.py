@@ -36,7 +36,7 @@ def test_stuck_report_without_alert_writes_nothing(spark, scratch):
 
 def test_gap_run_logs_once_and_publishes_status(spark, scratch):
     rows = [reading("SS00001", "PSS_SCADA_CLT", AS_OF - dt.timedelta(minutes=300), 1.0)]
-    contacts = [("SS00001", 3, "desk@example.com", "Desk")]
+    contacts = [("SS00001", 3, "desk@example.com", "Desk")]  # made up for the test
     folder = write_tables(spark, f"{scratch}/data", readings=rows, levels=LEVELS, contacts=contacts)
     log, status = f"{scratch}/log", f"{scratch}/status"
     dry = runners.data_gap_run(spark, folder, log, status, AS_OF, dry_run=True)
