@@ -198,10 +198,10 @@ def gap_alert_replay(
     unsent = candidates.join(t.sent_alerts.select(*keys), keys, "left_anti")
     directory = gaps.contact_directory(t.contacts)
     if max_emails is None:
-        from pyspark.sql import Window
-
-        first = Window.partitionBy(*keys).orderBy("run_at")
-        sent = unsent.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+        # The first run at which a (station, last_ts, level) is due sends it;
+        # its gap follows from that run time, so a combinable min is enough.
+        first = unsent.groupBy(*keys).agg(F.min("run_at").alias("run_at"))
+        sent = first.withColumn("gap_minutes", minutes_between("last_ts", "run_at"))
         routed = gaps.route_contacts(sent, directory)
         return routed.select("run_at", *ALERT_COLUMNS)
     return _replay_with_cap(spark, unsent, directory, int(max_emails))
