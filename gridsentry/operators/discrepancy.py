@@ -190,6 +190,19 @@ def order_discrepancies(alerts: DataFrame) -> DataFrame:
     return alerts.orderBy(F.desc("diff_func"), F.desc("diff_pct"), F.desc("substation_id"))
 
 
+def order_series(df: DataFrame) -> DataFrame:
+    """Ascending (station, ts), for output only."""
+    return df.orderBy("substation_id", "ts")
+
+
+def union_rule_results(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of per-rule results, duplicates kept (the sweep returns the same rows in one pass)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def attach_evidence(alerts: DataFrame, diffs: DataFrame) -> DataFrame:
     """Every paired slot of each alerted station, one copy per fired rule."""
     scada, meter = (tag_column(t) for t in DEFAULT_TAGS)

@@ -16,8 +16,6 @@ from gridsentry.functions.columns import null_safe_string, two_decimal_text
 DISCREPANCY_SUBJECT = "DATA ALERTS: SCADA METER DIFFERENCE"
 STUCK_SUBJECT = "DATA ALERTS: REPEATED TIMESTAMPS"
 
-DIGEST_SCHEMA = "subject string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_alerts bigint, titles array<string>"
-
 
 def discrepancy_titles(evidence: DataFrame) -> DataFrame:
     """Per alerted station: ``'<id> <name> <pct>% [<funcs>]'``.

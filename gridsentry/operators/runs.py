@@ -7,8 +7,10 @@ run. Runs are numbered 1, 2, ... in series order (``repeat_group``) and carry
 their row count (``num_repeats``).
 
 The obvious plan, ``Window.partitionBy(series).orderBy(ts)``, sends a whole
-series to one task; a feed holding a third of all rows would then run in a
-single task. Instead the work is split in two levels:
+series to one task. That is used only after a size check shows that every
+series fits one task comfortably (``SINGLE_TASK_ROWS``); a feed holding a third
+of all rows would otherwise run in a single task. Beyond that bound the work is
+split in two levels:
 
 1. Rows are windowed per (series, time bucket), by default one day. Each task
    sees at most one bucket of one feed and numbers the runs inside it

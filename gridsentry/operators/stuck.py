@@ -180,3 +180,8 @@ def count_runs_per_rule(sweep: DataFrame, hours: Sequence[int], min_repeats: Seq
             F.coalesce("num_series", F.lit(0)).cast("bigint").alias("num_series"),
         )
     )
+
+
+def order_repeats(df: DataFrame) -> DataFrame:
+    """Descending run length (missing lengths last), then station and tag, for output only."""
+    return df.orderBy(F.desc_nulls_last("num_repeats"), F.desc("substation_id"), F.desc("source_tag"))

@@ -26,10 +26,6 @@ class Tables:
         """Power columns exactly as stored (NaN kept)."""
         return tables.read_readings(self.spark, self.root, keep_nan=True)
 
-    @property
-    def readings_all_columns(self) -> DataFrame:
-        return tables.read_readings(self.spark, self.root, all_columns=True)
-
     @property
     def substations(self) -> DataFrame:
         return tables.read_substations(self.spark, self.root)
