@@ -110,10 +110,9 @@ def data_gap_run(
     """
     t = Tables(spark, data_dir)
     as_of = resolve_as_of(t, as_of)
-    try:
+    if sinks.log_exists(spark, log_path):
         log = sinks.read_sent_log(spark, log_path)
-        log.limit(1).count()
-    except Exception:
+    else:
         log = t.sent_alerts
         if not dry_run:
             sinks.append_sent_log(log, log_path)

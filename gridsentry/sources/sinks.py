@@ -70,6 +70,18 @@ def append_sent_log(new_rows: DataFrame, log_path: str) -> None:
     new_rows.select(*cols).write.mode("append").parquet(log_path)
 
 
+def log_exists(spark: SparkSession, log_path: str) -> bool:
+    """Whether a stored log is there; only a missing path counts as absent,
+    any other read error is raised."""
+    try:
+        spark.read.schema(SENT_ALERTS_SCHEMA).parquet(log_path).limit(1).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+    return True
+
+
 def read_sent_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(SENT_ALERTS_SCHEMA).parquet(log_path)
 
