@@ -8,17 +8,21 @@ so the reader finds any place by arithmetic.
 
 from __future__ import annotations
 
+import base64
+import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.llm.bpe import encoder_of, slices, tokenizer_text
+from gridsentry.llm.bpe import WORD_PATTERN, slices
 from gridsentry.llm.files import NewFile, committed, located
 from gridsentry.llm.storage import read_table
 from gridsentry.session import scratch_folder
@@ -27,7 +31,20 @@ LENGTH = 1024  # tokens of a sequence
 SHARD_SEQUENCES = 16_384
 ROUNDS = 6
 ID_TYPE = np.dtype("<u2")
-END_OF_TEXT = "<|endoftext|>"
+
+
+def rank_text(path: str | None = None) -> str:
+    """A tokenizer's rank file; by default the 50k byte-level one of TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        return f.read()
+
+
+@lru_cache(maxsize=2)
+def encoding_of(ranks: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file. Control strings in texts are ordinary text; the next free id ends a text."""
+    pairs = (line.split() for line in ranks.splitlines())
+    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
 def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -54,20 +71,20 @@ def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def sequences(batches: Iterable[pa.RecordBatch], tokenizer_json: str, length: int) -> Iterator[np.ndarray]:
+def sequences(batches: Iterable[pa.RecordBatch], ranks: str, length: int) -> Iterator[np.ndarray]:
     """Blocks of full sequences from the texts of a partition; the last one is padded.
 
     Every text, an empty or null one too, is followed by the end-of-text id,
     which also pads.
     """
-    encoder = encoder_of(tokenizer_json)
-    end = encoder.model.specials[END_OF_TEXT]
+    encoding = encoding_of(ranks)
+    end = encoding.n_vocab
     left = np.array([], ID_TYPE)
     for batch in batches:
         for part in slices(batch, 8 << 20):
             coded = [left]
             for text in part.column(0).to_pylist():
-                coded += [np.frombuffer(encoder.encode(text or ""), np.uint32).astype(ID_TYPE), np.array([end], ID_TYPE)]
+                coded += [encoding.encode_to_numpy(text or "", disallowed_special=()).astype(ID_TYPE), np.array([end], ID_TYPE)]
             stream = np.concatenate(coded)
             full = len(stream) // length * length
             left = stream[full:]
@@ -84,7 +101,7 @@ def write_in_order(texts: DataFrame, text_col: str, folder: str, key: int, lengt
     keeping the ids. Rows count each, repeated or not; other columns are not
     read. An empty table gives an empty manifest.
     """
-    spec = texts.sparkSession.sparkContext.broadcast(tokenizer_text())
+    spec = texts.sparkSession.sparkContext.broadcast(rank_text())
     column = texts.select(F.col(text_col).cast("string").alias("text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +155,7 @@ def read_from(path: str, first: int, most: int, length: int = LENGTH) -> np.ndar
 
 def read_shards(manifest: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
     """``slot``, ``shard``, ``byte_offset``, ``texts_ended`` and ``ids_crc32`` of every stored sequence."""
-    end = encoder_of(tokenizer_text()).model.specials[END_OF_TEXT]
+    end = encoding_of(rank_text()).n_vocab
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
