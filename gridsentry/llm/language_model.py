@@ -9,16 +9,19 @@ that is more likely under the target.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridsentry.llm.bpe import slices
-from gridsentry.llm.storage import read_table
+from gridsentry.llm.files import located
+from gridsentry.llm.storage import kept, read_table
 
 WORDS = 1 << 18  # size of the shared vocabulary
 PAIRS = 1 << 20  # cells for pairs of a word and the word before it
@@ -38,11 +41,11 @@ def pair_cells(words: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(40)) % np.uint64(PAIRS)
 
 
-def counts(texts: DataFrame, text_col: str) -> np.ndarray:
-    """How often each word stands before another, and each pair occurs, over all texts.
+def count(texts: DataFrame, text_col: str) -> str:
+    """Count how often each word stands before another, and each pair occurs; returns the stored table's path.
 
-    Every partition adds up its own texts before the counts are shuffled; the
-    result has a fixed length, whatever the data.
+    Every partition adds up its own texts before the counts are shuffled. The
+    table has at most ``WORDS + PAIRS`` rows, whatever the data.
     """
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,14 +61,19 @@ def counts(texts: DataFrame, text_col: str) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(total[cell])], ["cell", "n"])
 
     parts = texts.select(F.col(text_col).cast("string").cast("binary").alias("text")).mapInArrow(add, "cell int, n long")
-    summed = parts.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(WORDS + PAIRS, np.int64)
-    out[summed["cell"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
-    return out
+    return kept(parts.groupBy("cell").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def losses(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Parts of the smoothed loss by preceding word and by pair: ``-log p = first[word] - second[pair]``."""
+@lru_cache(maxsize=4)
+def losses(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of the smoothed loss by preceding word and by pair: ``-log p = first[word] - second[pair]``.
+
+    Each worker reads the counts once; they never pass through the driver.
+    """
+    system, folder = located(path)
+    table = dataset(folder, filesystem=system, format="parquet").to_table()
+    n = np.zeros(WORDS + PAIRS)
+    n[table["cell"].to_numpy()] = table["n"].to_numpy()
     return np.log(n[:WORDS] + SMOOTHING * WORDS), np.log(n[WORDS:] + SMOOTHING)
 
 
@@ -76,18 +84,17 @@ def loss_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     resemble. Null and empty texts have zero losses. Repeated rows and null ids
     get a row each; other columns are not read.
     """
-    sc = docs.sparkSession.sparkContext
-    # Two arrays per model of the vocabulary's fixed size.
-    models = sc.broadcast([losses(counts(texts, text_col)) for texts in (target, docs)])
+    counted = [count(texts, text_col) for texts in (target, docs)]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = [losses(path) for path in counted]
         for batch in batches:
             for part in slices(batch):
                 found = []
                 for text in part.column(1).to_pylist():
                     words = word_ids(text)
                     pairs, n = pair_cells(words), max(1, len(words) - 1)
-                    found.append([(first[words[:-1]].sum() - second[pairs].sum()) / n for first, second in models.value] + [len(words) - 1])
+                    found.append([(first[words[:-1]].sum() - second[pairs].sum()) / n for first, second in models] + [len(words) - 1])
                 wanted, usual, n = np.array(found, float).reshape(-1, 3).T
                 columns = [part.column(0), *map(pa.array, (n.astype(np.int64), wanted, usual, wanted - usual))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "target_loss", "background_loss", "score"])

@@ -12,12 +12,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def kept(df: DataFrame, purpose: str) -> str:
+    """Write ``df`` to a new folder of the shared scratch space and return its path."""
+    path = scratch_folder(df.sparkSession, purpose) + "/data"
+    df.write.parquet(path)
+    return path
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and continue from the copy.
 
     Used for narrow results that are read more than once. The copy outlives
     lost executors, cuts the lineage and gives the planner exact sizes.
     """
-    path = scratch_folder(df.sparkSession, purpose) + "/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(kept(df, purpose))
