@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.llm.bpe import WORD_PATTERN, slices
+from gridsentry.llm.bpe import REMEMBERED_PIECES, SAFE_CUT, WORD_PATTERN, slices
 from gridsentry.llm.files import NewFile, committed, located
 from gridsentry.llm.storage import read_table
 from gridsentry.session import scratch_folder
@@ -39,12 +39,35 @@ def rank_text(path: str | None = None) -> str:
         return f.read()
 
 
+class Encoding:
+    """The tokenizer of a rank file, which remembers the short pieces it has met.
+
+    Control strings in texts are ordinary text; the next free id ends a text.
+    """
+
+    def __init__(self, ranks: str):
+        pairs = (line.split() for line in ranks.splitlines())
+        table = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.end = len(table)
+        self.known: dict[str, bytes] = {}
+
+    def piece(self, text: str) -> bytes:
+        ids = np.array(self.encoding.encode_ordinary(text), ID_TYPE).tobytes()
+        if len(text) <= 64:
+            if len(self.known) >= REMEMBERED_PIECES:
+                self.known.clear()
+            self.known[text] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        known = self.known
+        return b"".join([known.get(p) or self.piece(p) for p in SAFE_CUT.split(text)])
+
+
 @lru_cache(maxsize=2)
-def encoding_of(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file. Control strings in texts are ordinary text; the next free id ends a text."""
-    pairs = (line.split() for line in ranks.splitlines())
-    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
+def encoding_of(ranks: str) -> Encoding:
+    return Encoding(ranks)
 
 
 def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -78,19 +101,19 @@ def sequences(batches: Iterable[pa.RecordBatch], ranks: str, length: int) -> Ite
     which also pads.
     """
     encoding = encoding_of(ranks)
-    end = encoding.n_vocab
-    left = np.array([], ID_TYPE)
+    end = np.array([encoding.end], ID_TYPE).tobytes()
+    stride, left = length * ID_TYPE.itemsize, b""
     for batch in batches:
         for part in slices(batch, 8 << 20):
             coded = [left]
             for text in part.column(0).to_pylist():
-                coded += [encoding.encode_to_numpy(text or "", disallowed_special=()).astype(ID_TYPE), np.array([end], ID_TYPE)]
-            stream = np.concatenate(coded)
-            full = len(stream) // length * length
+                coded += [encoding.encode(text or ""), end]
+            stream = b"".join(coded)
+            full = len(stream) // stride * stride
             left = stream[full:]
-            yield stream[:full].reshape(-1, length)
-    if len(left):
-        yield np.pad(left, (0, length - len(left)), constant_values=end).reshape(1, length)
+            yield np.frombuffer(stream[:full], ID_TYPE).reshape(-1, length)
+    if left:
+        yield np.frombuffer((left + end * length)[:stride], ID_TYPE).reshape(1, length)
 
 
 def write_in_order(texts: DataFrame, text_col: str, folder: str, key: int, length: int = LENGTH) -> DataFrame:
@@ -155,7 +178,7 @@ def read_from(path: str, first: int, most: int, length: int = LENGTH) -> np.ndar
 
 def read_shards(manifest: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
     """``slot``, ``shard``, ``byte_offset``, ``texts_ended`` and ``ids_crc32`` of every stored sequence."""
-    end = encoding_of(rank_text()).n_vocab
+    end = encoding_of(rank_text()).end
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
