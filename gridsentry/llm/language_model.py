@@ -110,4 +110,5 @@ def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's loss under a model of the texts labelled good, against a model of all texts."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return loss_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    # Labels grow with the documents, so both are always shuffled.
+    return loss_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
