@@ -31,7 +31,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 # Encoded pieces each worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 
 DECODE_BLOCK = 1 << 16
 
@@ -176,7 +176,10 @@ class Encoder:
         return transducer.feed(text.encode()) + transducer.finish()
 
     def piece(self, text: str) -> bytes:
-        ids = [i for m in self.words.finditer(text) for i in self.word_ids(m.group())]
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            ids = self.word_ids(text)
+        else:
+            ids = [i for m in self.words.finditer(text) for i in self.word_ids(m.group())]
         out = np.array(ids, np.uint32).tobytes()
         if len(text) <= self.model.lookahead:
             if len(self.known) >= REMEMBERED_PIECES:
@@ -250,7 +253,7 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: st
     return frame.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
-def slices(batch: pa.RecordBatch, most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch of about ``most_bytes``, so that long texts don't pile up."""
     rows = max(1, int(batch.num_rows * most_bytes / max(most_bytes, batch.nbytes)))
     for at in range(0, batch.num_rows, rows):

@@ -221,7 +221,16 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``KEEP_SCORE``, unchanged."""
+    """The rows of ``docs`` whose text scores at least ``KEEP_SCORE``, unchanged; all of them without a model."""
     model = learn(stored(with_statistics(docs, F.struct("doc_id"), "text"), "text-statistics"), labels)
-    whole = with_statistics(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), "text")
-    return scored(whole, model).where(F.col("score") >= KEEP_SCORE).select("record.*")
+    if model is None:
+        return docs
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                values = np.array([statistics((t or "").encode()) for t in part.column(at).to_pylist()])
+                yield part.filter(pa.array(shared.value.score(values.reshape(-1, N_STATISTICS)) >= KEEP_SCORE))
+
+    return docs.mapInArrow(keep, docs.schema)
