@@ -206,12 +206,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, shingle:
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """One row of ``docs`` per group of near copies, unchanged: the one with the smallest ``doc_id``.
 
-    Rows that repeat an id are one document. A document without an id stays
-    only if no near copy has one.
+    Rows that repeat an id are one document. Rows without an id can't be told
+    apart and stay.
     """
     groups = near_duplicate_groups(docs, "doc_id", "text", shingle, bits)
-    first = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component"))).select("doc_id").distinct(), "first-copies")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    first = stored(groups.where("doc_id = component").select("doc_id").distinct(), "first-copies")
+    # The list grows with the documents, so both are always shuffled, once for the join and the repeated ids.
+    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
