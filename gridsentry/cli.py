@@ -13,6 +13,7 @@ its master and settings from ``spark-submit`` or the environment.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from gridsentry.catalog import JOBS
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         r = sub.add_parser(name)
         r.add_argument("--data", required=True)
         r.add_argument("--out", required=True)
-        r.add_argument("--as-of")
+        r.add_argument("--as-of", help="run time; default now")
         if name == "discrepancy-report":
             r.add_argument("--funcs", default="median", help="comma-separated, e.g. median,max")
             r.add_argument("--evidence", help="folder for all evidence rows (replaced each run)")
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--data", required=True)
     g.add_argument("--log", required=True)
     g.add_argument("--status", required=True)
-    g.add_argument("--as-of")
+    g.add_argument("--as-of", help="run time; default now")
     g.add_argument("--ids", help="comma-separated station ids; default all")
     g.add_argument("--max-emails", type=int)
     g.add_argument("--dry-run", action="store_true")
@@ -51,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
     spark = build_session()
+    if args.command != "query" and args.as_of is None:
+        # Silence and look-back count from now, so that a full outage is noticed too.
+        args.as_of = dt.datetime.now().isoformat(sep=" ", timespec="seconds")
     if args.command == "query":
         JOBS[args.name](spark, args.data).write.mode("overwrite").parquet(args.out)
     elif args.command == "discrepancy-report":

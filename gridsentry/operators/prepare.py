@@ -23,10 +23,6 @@ from gridsentry.functions.columns import (
 
 MASTER_COLUMNS = ["substation_name", "energy_type", "capacity"]
 
-# Lists up to this many ids are pushed into the Parquet scan as an IN filter;
-# longer ones become a semi join against a DataFrame of the ids.
-IN_LIST_LIMIT = 1000
-
 
 def ts_literal(value: dt.datetime | str):
     """A zone-less timestamp literal, so it compares with ``ts`` directly."""
@@ -110,20 +106,14 @@ def round_readings(df: DataFrame, column: str = "attribute_1") -> DataFrame:
 def select_stations(df: DataFrame, ids: Iterable[str] | None = None) -> DataFrame:
     """Keep rows of the listed stations; ``None`` keeps every station.
 
-    Short lists become an IN filter that reaches the Parquet scan. Long lists
-    become a semi join against a one-column DataFrame whose size is known from
-    the list, so it is broadcast only under ``IN_LIST_LIMIT * 100`` ids.
+    The list is a small table of its own, and the planner picks the join by its size.
     """
     if ids is None:
         return df
-    wanted = sorted(set(ids))
-    if len(wanted) <= IN_LIST_LIMIT:
-        return df.where(F.col("substation_id").isin(wanted))
-    spark = df.sparkSession
-    id_frame = spark.createDataFrame([(i,) for i in wanted], "substation_id string")
-    if len(wanted) <= IN_LIST_LIMIT * 100:
-        id_frame = F.broadcast(id_frame)
-    return df.join(id_frame, "substation_id", "left_semi")
+    listed = df.sparkSession.range(1).select(
+        F.explode(F.lit(sorted(set(ids))).cast("array<string>")).alias("substation_id")
+    )
+    return df.join(listed, "substation_id", "left_semi")
 
 
 def report_span(df: DataFrame) -> DataFrame:

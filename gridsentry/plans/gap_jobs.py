@@ -169,9 +169,7 @@ def replay_candidates(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFr
         "last_ts",
         F.explode(F.sequence(first_run, last_run, F.expr("INTERVAL 1 HOUR"))).alias("run_at"),
     )
-    due = runs.withColumn("gap_minutes", minutes_between("last_ts", "run_at")).withColumn(
-        "level", gaps.due_level(F.col("gap_minutes"), tiers)
-    )
+    due = gaps.with_due_level(runs.withColumn("gap_minutes", minutes_between("last_ts", "run_at")), t.levels)
     return due.where(F.col("level").isNotNull()).select("run_at", "substation_id", "last_ts", "gap_minutes", "level")
 
 

@@ -20,7 +20,7 @@ from gridsentry.operators.prepare import ts_literal
 from gridsentry.sources.tables import READINGS_SCHEMA, SUBSTATIONS_SCHEMA, all_attributes_nan_to_null
 
 DEFAULT_EARLIEST = "2020-01-01 00:00:00"
-STATION_ID_PATTERN = r"^SS[0-9]+$"
+STATION_ID_PATTERN = r"^SS[0-9]+\z"
 PARTITION_COLUMNS = ["year", "date"]
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 

@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from gridsentry.operators.gaps import with_due_level
+from gridsentry.operators.prepare import select_stations
 from gridsentry.plans import gap_jobs as gj
 from tables import LEVELS, reading, write_tables
 
@@ -126,3 +128,16 @@ def test_silence_intervals(spark, scratch):
     out = gj.silence_intervals(spark, scratch, as_of="2025-01-02 11:30:00").collect()
     got = sorted((r["gap_start"].strftime("%H:%M"), r["gap_end"] and r["gap_end"].strftime("%H:%M"), r["gap_minutes"]) for r in out)
     assert got == [("08:15", "09:30", 75), ("10:00", None, 90)]
+
+
+def test_many_tiers(spark):
+    levels = spark.range(1, 1501).selectExpr("CAST(id AS INT) AS level", "CAST(id * 10 AS INT) AS min_gap_minutes")
+    gaps_seen = spark.createDataFrame([(9,), (10,), (14_995,), (99_999,)], "gap_minutes long")
+    found = with_due_level(gaps_seen, levels)
+    assert {tuple(r) for r in found.collect()} == {(9, None), (10, 1), (14_995, 1499), (99_999, 1500)}
+
+
+def test_many_station_ids(spark):
+    rows = spark.range(6000).selectExpr("concat('SS', id) AS substation_id")
+    assert select_stations(rows, [f"SS{k}" for k in range(5000)]).count() == 5000
+    assert select_stations(rows, []).count() == 0
