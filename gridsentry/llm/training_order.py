@@ -3,7 +3,9 @@
 Texts become one stream of token ids per input partition, cut into sequences of
 equal length. A keyed permutation of all sequence numbers gives each its place
 in the training order; every range of places is one shard with a fixed stride,
-so the reader finds any place by arithmetic.
+so the reader finds any sequence by arithmetic. Numbers are set aside by the
+bytes of the texts, an upper bound of their tokens, so texts are encoded once;
+places without a sequence are skipped, and the slots that remain have no gaps.
 """
 
 from __future__ import annotations
@@ -17,18 +19,20 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsentry.llm.bpe import REMEMBERED_PIECES, SAFE_CUT, WORD_PATTERN, slices
+from gridsentry.llm.bpe import WORD_PATTERN, slices
 from gridsentry.llm.files import NewFile, committed, located
 from gridsentry.llm.storage import read_table
 from gridsentry.session import scratch_folder
 
 LENGTH = 1024  # tokens of a sequence
-SHARD_SEQUENCES = 16_384
+# Places of a shard. A token has about four bytes, so about a quarter of them hold a sequence.
+SHARD_PLACES = 65_536
 ROUNDS = 6
 ID_TYPE = np.dtype("<u2")
 
@@ -40,7 +44,7 @@ def rank_text(path: str | None = None) -> str:
 
 
 class Encoding:
-    """The tokenizer of a rank file, which remembers the short pieces it has met.
+    """The tokenizer of a rank file.
 
     Control strings in texts are ordinary text; the next free id ends a text.
     """
@@ -50,19 +54,9 @@ class Encoding:
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
         self.end = len(table)
-        self.known: dict[str, bytes] = {}
-
-    def piece(self, text: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(text), ID_TYPE).tobytes()
-        if len(text) <= 64:
-            if len(self.known) >= REMEMBERED_PIECES:
-                self.known.clear()
-            self.known[text] = ids
-        return ids
 
     def encode(self, text: str) -> bytes:
-        known = self.known
-        return b"".join([known.get(p) or self.piece(p) for p in SAFE_CUT.split(text)])
+        return np.array(self.encoding.encode_ordinary(text), ID_TYPE).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -116,55 +110,58 @@ def sequences(batches: Iterable[pa.RecordBatch], ranks: str, length: int) -> Ite
         yield np.frombuffer((left + end * length)[:stride], ID_TYPE).reshape(1, length)
 
 
-def write_in_order(texts: DataFrame, text_col: str, folder: str, key: int, length: int = LENGTH) -> DataFrame:
+def write_in_order(
+    texts: DataFrame, text_col: str, folder: str, key: int, length: int = LENGTH, shard_places: int = SHARD_PLACES
+) -> DataFrame:
     """Write all texts as shards in training order; returns their manifest.
 
-    ``texts`` is a stored table: its partitions are read twice, first to count
-    their sequences and then to place them. Encoding twice takes less room than
-    keeping the ids. Rows count each, repeated or not; other columns are not
-    read. An empty table gives an empty manifest.
+    ``texts`` is a stored table: its partitions are read twice, first to sum
+    their bytes and then to encode and place them. Rows count each, repeated or
+    not; other columns are not read. An empty table gives an empty manifest.
     """
     spec = texts.sparkSession.sparkContext.broadcast(rank_text())
     column = texts.select(F.col(text_col).cast("string").alias("text"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(block) for block in sequences(batches, spec.value, length))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [total]})
+    def most(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every token has a byte or more, and every text one token for its end.
+        size = sum((pc.sum(pc.binary_length(b.column(0))).as_py() or 0) + b.num_rows for b in batches)
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [-(-size // length)]})
 
-    counts = dict(column.mapInArrow(count, "part long, n long").collect())  # a row per partition
-    total = sum(counts.values())
-    starts = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
+    room = dict(column.mapInArrow(most, "part long, n long").collect())  # a row per partition
+    total = sum(room.values())
+    starts = dict(zip(sorted(room), np.cumsum([0, *(room[p] for p in sorted(room))]).tolist()))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = starts[TaskContext.get().partitionId()]
         for block in sequences(batches, spec.value, length):
             if len(block):
-                slots = permuted(np.arange(at, at + len(block)), total, key)
+                places = permuted(np.arange(at, at + len(block)), total, key)
                 at += len(block)
                 ids = pa.array([row.tobytes() for row in block], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(slots // SHARD_SEQUENCES), pa.array(slots), ids], ["shard", "slot", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(places // shard_places), pa.array(places), ids], ["shard", "place", "ids"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, done = None, []
         for batch in batches:
-            for shard, slot, ids in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, ids in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
                 name = f"tokens-{shard:07d}.bin"
                 if file is None or file.name != name:
                     if file is not None:
                         file.stream.close()
                     file = NewFile(folder, name)
-                    done.append({"temporary": file.temporary, "name": name, "shard": shard, "first_slot": slot, "sequences": 0})
+                    done.append({"temporary": file.temporary, "name": name, "shard": shard, "sequences": 0})
                 file.write(ids)
                 done[-1]["sequences"] += 1
         if file is not None:
             file.stream.close()
             yield pa.RecordBatch.from_pylist(done)
 
-    shards = max(1, -(-total // SHARD_SEQUENCES))
-    placed = column.mapInArrow(place, "shard long, slot long, ids binary")
-    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
-    schema = "temporary string, name string, shard long, first_slot long, sequences long"
-    return committed(ordered.mapInArrow(write, schema), folder)
+    shards = max(1, -(-total // shard_places))
+    placed = column.mapInArrow(place, "shard long, place long, ids binary")
+    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("place")
+    manifest = committed(ordered.mapInArrow(write, "temporary string, name string, shard long, sequences long"), folder)
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # over a row per file
+    return manifest.withColumn("first_slot", F.coalesce(F.sum("sequences").over(before), F.lit(0)))
 
 
 def read_from(path: str, first: int, most: int, length: int = LENGTH) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -68,10 +69,18 @@ def test_every_sequence_is_at_its_place(spark, docs, prose):
     stream += [encoding.end] * (-len(stream) % 16)
     want = np.array(stream).reshape(-1, 16)
     stored = training_order.read_from(f"{folder}/{manifest.first()['name']}", 0, 10**6, 16)
-    assert (stored[training_order.permuted(np.arange(len(want)), len(want), 3)] == want).all()
+    room = -(-sum(len((t or "").encode()) + 1 for t in texts) // 16)
+    want = want[np.argsort(training_order.permuted(np.arange(len(want)), room, 3))]
+    assert (stored == want).all()
     assert (training_order.read_from(f"{folder}/{manifest.first()['name']}", 5, 2, 16) == stored[5:7]).all()
     assert training_order.read_shards(manifest, folder, 16).count() == len(want)
 
+    folder = scratch_folder(spark, "order-of-many")
+    many = training_order.write_in_order(spark.read.parquet(path), "text", folder, key=3, length=16, shard_places=64)
+    assert many.count() == -(-room // 64)
+    rows = training_order.read_shards(many, folder, 16).orderBy("slot").collect()
+    assert [(r.slot, r.ids_crc32) for r in rows] == [(k, zlib.crc32(s.astype("<u2").tobytes())) for k, s in enumerate(want)]
+
 
 def test_chat_examples_read_back(spark):
     # Made-up turns; some hold control strings on purpose.
