@@ -31,15 +31,6 @@ def ts_literal(value: dt.datetime | str):
     )
 
 
-def lookback(df: DataFrame, as_of: dt.datetime | str, hours: int = 4) -> DataFrame:
-    """Rows with ``ts >= as_of - hours``; inclusive, no upper bound.
-
-    ``as_of`` is a literal, so the bound is constant-folded and pushed into the
-    Parquet scan.
-    """
-    return df.where(F.col("ts") >= hours_before(ts_literal(as_of), hours))
-
-
 def up_to(df: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Rows with ``ts <= as_of``: what a run at ``as_of`` could have seen."""
     return df.where(F.col("ts") <= ts_literal(as_of))

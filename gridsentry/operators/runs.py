@@ -7,10 +7,10 @@ run. Runs are numbered 1, 2, ... in series order (``repeat_group``) and carry
 their row count (``num_repeats``).
 
 The obvious plan, ``Window.partitionBy(series).orderBy(ts)``, sends a whole
-series to one task. That is used only after a size check shows that every
-series fits one task comfortably (``SINGLE_TASK_ROWS``); a feed holding a third
-of all rows would otherwise run in a single task. Beyond that bound the work is
-split in two levels:
+series to one task. That suits the few hours of an hourly job, whose callers
+ask for it with ``bucket_seconds=None``. Over a long history a feed that holds
+a third of all rows would run in a single task, so there the work is split in
+two levels:
 
 1. Rows are windowed per (series, time bucket), by default one day. Each task
    sees at most one bucket of one feed and numbers the runs inside it
@@ -38,23 +38,9 @@ from gridsentry.functions.columns import truncate_seconds
 SERIES = ["substation_id", "source_tag"]
 DAY_SECONDS = 86400
 
-# Series up to this many rows are sorted whole in one task; a larger series
-# anywhere in the input switches the job to the bucketed two-level plan.
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def largest_series(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest series: one aggregation, combined map-side."""
-    top = rows.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(top["m"] or 0) if top is not None else 0
-
-
-def _fits_one_task(rows: DataFrame, keys: Sequence[str], max_series_rows: int | None) -> bool:
-    return max_series_rows is not None and largest_series(rows, keys) <= max_series_rows
-
 
 def _label_whole_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Single-level plan: one ordered window per series, for series known to be small."""
+    """Single-level plan: one ordered window per series, for short periods."""
     w = Window.partitionBy(*keys).orderBy(*_ORDER)
     v = F.col(value)
     prev = F.lag(v).over(w)
@@ -167,18 +153,16 @@ def flag_runs(
     rows: DataFrame,
     keys: Sequence[str] = SERIES,
     value: str = "attribute_1",
-    bucket_seconds: int = DAY_SECONDS,
-    max_series_rows: int | None = SINGLE_TASK_ROWS,
+    bucket_seconds: int | None = DAY_SECONDS,
 ) -> DataFrame:
     """Every row with its run number ``repeat_group`` and run length ``num_repeats``.
 
     ``rows`` needs the ``keys`` columns, ``ts``, ``auto_index`` and ``value``.
-    When the largest series has at most ``max_series_rows`` rows, each series
-    is sorted whole in one task; otherwise (or with ``None``) the bucketed
-    two-level plan bounds every task by one bucket of one series.
+    The two-level plan bounds every task by one bucket of one series; with
+    ``bucket_seconds=None`` each series is sorted whole in one task.
     """
     keys = list(keys)
-    if _fits_one_task(rows, keys, max_series_rows):
+    if bucket_seconds is None:
         return _label_whole_series(rows, keys, value).select(*rows.columns, "repeat_group", "num_repeats")
     labeled = _label_local_runs(rows, keys, value, bucket_seconds)
     links = _bucket_links(labeled, keys, value)
@@ -199,18 +183,16 @@ def run_table(
     rows: DataFrame,
     keys: Sequence[str] = SERIES,
     value: str = "attribute_1",
-    bucket_seconds: int = DAY_SECONDS,
-    max_series_rows: int | None = SINGLE_TASK_ROWS,
+    bucket_seconds: int | None = DAY_SECONDS,
 ) -> DataFrame:
     """One row per run: keys, ``repeat_group``, ``first_ts``, ``last_ts``, ``value``, ``num_repeats``.
 
     In the two-level plan runs are built from run pieces (one row per run per
     bucket), so rows are never joined back and a run spanning many buckets is
-    merged from its pieces. ``max_series_rows`` chooses the plan as in
-    ``flag_runs``.
+    merged from its pieces. ``bucket_seconds`` is as in ``flag_runs``.
     """
     keys = list(keys)
-    if _fits_one_task(rows, keys, max_series_rows):
+    if bucket_seconds is None:
         labeled = _label_whole_series(rows, keys, value)
         return labeled.groupBy(*keys, "repeat_group").agg(
             F.min("ts").alias("first_ts"),
@@ -282,7 +264,7 @@ def top_series(runs: DataFrame, k: int = 20, keys: Sequence[str] = SERIES) -> Da
         .agg(
             F.min_by(
                 F.struct("first_ts", "value", "num_repeats"),
-                F.struct((-F.col("num_repeats")).alias("l"), F.col("first_ts")),
+                F.struct((-F.col("num_repeats")).alias("l"), F.col("first_ts"), F.col("repeat_group")),
             ).alias("b")
         )
         .select(*keys, "b.first_ts", "b.value", "b.num_repeats")

@@ -21,7 +21,6 @@ from gridsentry.operators.prepare import latest_ts_frame, with_anchor
 from gridsentry.operators.runs import SERIES, flag_runs, run_table
 from gridsentry.session import materialize
 
-HOUR_SECONDS = 3600
 RULE_KEY = "last_hours"
 
 
@@ -82,7 +81,6 @@ def evaluate_stuck_rules(
     hours: Sequence[int] = (4,),
     min_repeats: Sequence[int] = (4,),
     run_keys: Sequence[str] = (),
-    bucket_seconds: int = HOUR_SECONDS,
     materialize_flags: bool = True,
 ) -> StuckResult:
     """Flags, kept series, evidence and summary of the stuck-value rules.
@@ -103,9 +101,8 @@ def evaluate_stuck_rules(
         flagged = rows
     else:
         rows = window_rows(pulled, [h for h, _ in pairs], run_keys)
-        labeled = flag_runs(
-            rows, keys=[*run_keys, RULE_KEY, *SERIES], value="attribute_1", bucket_seconds=bucket_seconds
-        )
+        # A feed's window is a few hours long, so one task can sort it whole.
+        labeled = flag_runs(rows, keys=[*run_keys, RULE_KEY, *SERIES], value="attribute_1", bucket_seconds=None)
         flagged = labeled.join(rules_frame(spark, pairs), RULE_KEY).where(
             F.col("num_repeats") >= F.col("min_repeats")
         )
@@ -142,7 +139,6 @@ def sweep_repeat_rules(
     pulled: DataFrame,
     hours: Sequence[int],
     min_repeats: Sequence[int],
-    bucket_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """One row per (rule, series, run) with at least ``min_repeats`` rows; no zero rule."""
     spark = pulled.sparkSession
@@ -154,7 +150,7 @@ def sweep_repeat_rules(
             "repeat_group bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, value double, num_repeats bigint"
         )
     rows = window_rows(pulled, [h for h, _ in pairs])
-    runs = run_table(rows, keys=[RULE_KEY, *SERIES], value="attribute_1", bucket_seconds=bucket_seconds)
+    runs = run_table(rows, keys=[RULE_KEY, *SERIES], value="attribute_1", bucket_seconds=None)
     return (
         runs.join(rules_frame(spark, pairs), RULE_KEY)
         .where(F.col("num_repeats") >= F.col("min_repeats"))

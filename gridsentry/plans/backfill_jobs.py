@@ -87,7 +87,7 @@ def hourly_stuck_backfill(
     fanned = materialize(fan_out(pulled, start, end).repartition("run_at", "substation_id", "source_tag"))
     # A (run, feed) series spans one 4-hour pull, so one bucket per series
     # already bounds a task by a single pull of a single feed.
-    result = stuck.evaluate_stuck_rules(fanned, hours, min_repeats, run_keys=["run_at"], bucket_seconds=86400)
+    result = stuck.evaluate_stuck_rules(fanned, hours, min_repeats, run_keys=["run_at"])
     return result.summary
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridsentry.functions.columns import hours_before
+from gridsentry.operators.prepare import ts_literal
 from gridsentry.sources import tables
 
 
@@ -26,6 +28,11 @@ class Tables:
         """Power columns exactly as stored (NaN kept)."""
         return tables.read_readings(self.spark, self.root, keep_nan=True)
 
+    def pulled(self, as_of: dt.datetime | str, hours: int, keep_nan: bool = False) -> DataFrame:
+        """Readings from ``hours`` before ``as_of`` on, from the days that hold them."""
+        since = hours_before(ts_literal(as_of), hours)
+        return tables.read_readings(self.spark, self.root, keep_nan=keep_nan, since=since)
+
     @property
     def substations(self) -> DataFrame:
         return tables.read_substations(self.spark, self.root)

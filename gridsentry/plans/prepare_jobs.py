@@ -21,7 +21,7 @@ def lookback_readings(
 ) -> DataFrame:
     """Readings from ``as_of - hours`` onward: the pull of every hourly job."""
     t = Tables(spark, data_dir)
-    return prepare.lookback(t.stored_readings, resolve_as_of(t, as_of), hours)
+    return t.pulled(resolve_as_of(t, as_of), hours, keep_nan=True)
 
 
 def trailing_window(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
@@ -69,6 +69,6 @@ def report_span(
 ) -> DataFrame:
     """First and last timestamp of the pull, with its ``dd MMM HH:mm to HH:mm`` label."""
     t = Tables(spark, data_dir)
-    pulled = prepare.lookback(t.readings, resolve_as_of(t, as_of), hours)
+    pulled = t.pulled(resolve_as_of(t, as_of), hours)
     return prepare.report_span(pulled.select("ts"))
 

@@ -25,7 +25,7 @@ def pulled_rounded(t: Tables, as_of, lookback_hours: int = LOOKBACK_HOURS) -> Da
     The pull is bounded by the lookback and feeds the anchor, the runs and the
     evidence, so it is materialized once instead of being rescanned for each.
     """
-    pulled = prepare.lookback(t.readings, as_of, lookback_hours)
+    pulled = t.pulled(as_of, lookback_hours)
     return materialize(prepare.enrich_readings(prepare.round_readings(pulled), t.substations))
 
 

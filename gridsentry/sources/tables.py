@@ -8,7 +8,7 @@ Parquet scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,15 +86,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_readings(
-    spark: SparkSession, root: str, *, all_columns: bool = False, keep_nan: bool = False
+    spark: SparkSession, root: str, *, all_columns: bool = False, keep_nan: bool = False, since: Column | None = None
 ) -> DataFrame:
     """The readings fact table, by default with NaN turned into NULL in the power column.
 
     Only the columns the detectors use are selected unless ``all_columns``,
     which prunes the unused attributes from the Parquet read schema.
-    ``keep_nan`` returns the stored values unchanged.
+    ``keep_nan`` returns the stored values unchanged. With ``since``, rows from
+    that time on are read; of a table partitioned by ``date`` only those days.
     """
     df = read_table(spark, root, "readings")
+    if since is not None:
+        df = df.where(F.col("ts") >= since)
+        if "date" in df.columns:
+            df = df.where(F.col("date") >= F.to_date(since))
     if not all_columns:
         df = df.select(*POWER_COLUMNS)
     if keep_nan:

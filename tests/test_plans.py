@@ -65,6 +65,21 @@ def test_hourly_pull_is_pushed_to_the_scan(spark):
     assert "attribute_2" not in scan
 
 
+def test_hourly_pull_reads_only_its_days(spark, scratch):
+    from gridsentry.plans import prepare_jobs
+    from gridsentry.sources import ingest, tables
+
+    readings = tables.read_readings(spark, data_dir("sf0.001"), all_columns=True, keep_nan=True)
+    ingest.merge_into_clean(spark, readings, f"{scratch}/readings.parquet")
+    for as_of in ("2025-01-02 14:00:00", "2025-01-01 02:00:00"):
+        df = prepare_jobs.lookback_readings(spark, scratch, as_of=as_of)
+        plan = physical_plan(df)
+        assert "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        whole = prepare_jobs.lookback_readings(spark, data_dir("sf0.001"), as_of=as_of)
+        assert df.columns == whole.columns
+        assert df.exceptAll(whole).isEmpty() and whole.exceptAll(df).isEmpty()
+
+
 def test_station_master_is_broadcast(spark):
     from gridsentry.plans import prepare_jobs
 

@@ -30,15 +30,25 @@ def test_query_matches_reference_sql(spark, name, scale):
     assert multiset(got) == multiset(expected), diff_report(got, expected)
 
 
-@pytest.mark.parametrize("name", ["value_runs", "run_flags_on_readings", "stuck_value_evidence"])
-def test_two_level_run_plan_matches_reference_sql(spark, name, monkeypatch):
-    """The bucketed plan that hot feeds get gives the same rows as the SQL."""
-    from gridsentry.operators import runs
-
-    monkeypatch.setattr(runs, "SINGLE_TASK_ROWS", None)
-    for fn in (runs.flag_runs, runs.run_table):
-        monkeypatch.setattr(fn, "__defaults__", fn.__defaults__[:-1] + (None,))
+@pytest.mark.parametrize("name, other", [("value_runs", None), ("run_flags_on_readings", None), ("stuck_value_evidence", 3600)])
+def test_other_run_plan_matches_reference_sql(spark, name, other, monkeypatch):
+    """Whole series for histories and buckets for the hourly job give the same rows as the SQL."""
+    from gridsentry.operators import runs, stuck
+
+    for module, fn in ((runs, runs.flag_runs), (runs, runs.run_table), (stuck, runs.flag_runs)):
+        changed = lambda rows, *a, fn=fn, **k: fn(rows, *a, **{**k, "bucket_seconds": other})
+        monkeypatch.setattr(module, fn.__name__, changed)
     folder = data_dir("odd")
     got = JOBS[name](spark, folder).collect()
     _, expected = duckdb_rows(folder, SQL[name])
     assert multiset(got) == multiset(expected), diff_report(got, expected)
+
+
+def test_building_run_queries_starts_no_job(spark):
+    """The run plan doesn't depend on measured sizes."""
+    context = spark.sparkContext
+    context.setJobGroup("building", "run queries")
+    for name in ("value_runs", "run_flags_on_readings", "top_stuck_series"):
+        JOBS[name](spark, data_dir("sf0.01")).schema
+    assert not context.statusTracker().getJobIdsForGroup("building")
+    context.setLocalProperty("spark.jobGroup.id", None)

@@ -70,15 +70,14 @@ def test_bucketed_runs_equal_brute_force(spark, feeds, bucket, whole):
     rows = build_rows(feeds)
     df = spark.createDataFrame(rows, SCHEMA)
     got = {}
-    # ``whole`` lets small series be sorted in one task; otherwise the
-    # two-level plan is forced.
-    limit = 10**9 if whole else None
-    for r in flag_runs(df, bucket_seconds=bucket, max_series_rows=limit).collect():
+    if whole:
+        bucket = None
+    for r in flag_runs(df, bucket_seconds=bucket).collect():
         got.setdefault((r["auto_index"], r["ts"]), []).append((r["repeat_group"], r["num_repeats"]))
     expected = brute_force(rows)
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}
 
-    runs = {(r["substation_id"], r["repeat_group"]): r["num_repeats"] for r in run_table(df, bucket_seconds=bucket, max_series_rows=limit).collect()}
+    runs = {(r["substation_id"], r["repeat_group"]): r["num_repeats"] for r in run_table(df, bucket_seconds=bucket).collect()}
     expected_runs = {}
     for (idx, _), labs in expected.items():
         station = next(r[1] for r in rows if r[0] == idx)
