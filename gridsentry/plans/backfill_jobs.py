@@ -81,12 +81,9 @@ def hourly_stuck_backfill(
     start, end = default_period(t, start, end)
     rows = period_rows(t, start, end, LOOKBACK_HOURS)
     pulled = prepare.enrich_readings(prepare.round_readings(rows), t.substations)
-    # Fanned-out rows feed the size check, the anchors, the runs and the
-    # evidence: shuffle them once by (run, feed), the partitioning the per-run
+    # Fanned-out rows feed the anchors, the runs and the evidence: shuffle them once by (run, feed), the partitioning the per-run
     # windows need anyway, and keep that copy.
     fanned = materialize(fan_out(pulled, start, end).repartition("run_at", "substation_id", "source_tag"))
-    # A (run, feed) series spans one 4-hour pull, so one bucket per series
-    # already bounds a task by a single pull of a single feed.
     result = stuck.evaluate_stuck_rules(fanned, hours, min_repeats, run_keys=["run_at"])
     return result.summary
 
