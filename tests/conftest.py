@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and the test data folders."""
+"""Shared fixtures: one local Spark session and a scratch folder per test."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -14,15 +13,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from gridsentry.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import data_dir
+from data_folders import data_dir
 from gridsentry.plans import discrepancy_jobs, profile_jobs
 
 

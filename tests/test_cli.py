@@ -1,6 +1,6 @@
 """The command line runs as of now."""
 
-from conftest import data_dir
+from data_folders import data_dir
 from gridsentry import cli
 from gridsentry.sources import sinks
 from gridsentry.sources.tables import read_sent_alerts

@@ -13,7 +13,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from gridsentry.catalog import JOBS
 
 SIDE_EFFECTS = {"ingest_readings", "year_span_scan"}

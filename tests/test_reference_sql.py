@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_report, duckdb_rows, multiset
-from conftest import data_dir
+from data_folders import data_dir
 from gridsentry.catalog import JOBS
 from gridsentry.plans.reference_sql import reference_sql
 

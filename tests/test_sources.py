@@ -102,7 +102,7 @@ def test_sent_log_append_and_published_status(spark, scratch):
 
 
 def test_readers_use_fixed_schema_and_prune_columns(spark):
-    from conftest import data_dir
+    from data_folders import data_dir
 
     df = read_readings(spark, data_dir("sf0.001"))
     assert df.columns == ["auto_index", "substation_id", "source_tag", "ts", "attribute_1"]

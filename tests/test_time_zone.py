@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import multiset
-from conftest import data_dir
+from data_folders import data_dir
 from gridsentry.catalog import JOBS
 
 QUERIES = [
