@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import data_dir
+import pytest
+from data_folders import data_dir
+from gridsentry.operators import stuck
 from gridsentry.plans import runners
 from gridsentry.sources import sinks
+from pyspark.sql import functions as F
 from tables import LEVELS, reading, series, station, write_tables
 
 AS_OF = dt.datetime(2025, 1, 2, 12, 0)
@@ -34,6 +37,20 @@ def test_stuck_report_without_alert_writes_nothing(spark, scratch):
     assert not os.path.exists(f"{scratch}/reports")
 
 
+def test_stuck_report_checks_the_runs_of_every_rule(spark, scratch, monkeypatch):
+    rows = series("SS00001", "PSS_SCADA_CLT", "2025-01-02 12:00:00", [5, 5, 5, 5, 5, 7])
+    folder = write_tables(spark, f"{scratch}/data", readings=rows, substations=[station("SS00001")])
+    rules = {"as_of": "2025-01-02 13:30:00", "hours": (4, 6), "min_repeats": (3, 4)}
+    assert runners.stuck_report(spark, folder, f"{scratch}/reports", **rules).summary_csv
+
+    flag_runs = stuck.flag_runs
+    one_too_long = lambda *a, **k: flag_runs(*a, **k).withColumn("num_repeats", F.col("num_repeats") + 1)
+    monkeypatch.setattr(stuck, "flag_runs", one_too_long)
+    with pytest.raises(ValueError, match="SS00001 PSS_SCADA_CLT run"):
+        runners.stuck_report(spark, folder, f"{scratch}/broken", **rules)
+    assert not os.path.exists(f"{scratch}/broken")
+
+
 def test_gap_run_logs_once_and_publishes_status(spark, scratch):
     rows = [reading("SS00001", "PSS_SCADA_CLT", AS_OF - dt.timedelta(minutes=300), 1.0)]
     contacts = [("SS00001", 3, "desk@example.com", "Desk")]  # made up for the test
