@@ -12,6 +12,7 @@ import codecs
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -166,21 +167,21 @@ class Encoder:
         self.words = regex.compile(WORD_PATTERN)
         self.specials = re.compile("(" + "|".join(map(re.escape, model.specials)) + ")") if model.specials else None
         self.known: dict[str, bytes] = {}
-        self.short_word = lru_cache(REMEMBERED_PIECES)(lambda word: self.model.merge(word.encode()))
+        # Bytes take less memory than lists, and the garbage collector skips them.
+        self.short_word = lru_cache(REMEMBERED_PIECES)(lambda word: array("I", model.merge(word.encode())).tobytes())
 
-    def word_ids(self, text: str) -> list[int]:
+    def word_ids(self, text: str) -> bytes:
         """A word within the lookahead is only final at its end, so its merges are applied at once."""
         if 4 * len(text) <= self.model.lookahead:
             return self.short_word(text)
         transducer = Transducer(self.model)
-        return transducer.feed(text.encode()) + transducer.finish()
+        return array("I", transducer.feed(text.encode()) + transducer.finish()).tobytes()
 
     def piece(self, text: str) -> bytes:
         if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
-            ids = self.word_ids(text)
+            out = self.word_ids(text)
         else:
-            ids = [i for m in self.words.finditer(text) for i in self.word_ids(m.group())]
-        out = np.array(ids, np.uint32).tobytes()
+            out = b"".join([self.word_ids(word) for word in self.words.findall(text)])
         if len(text) <= self.model.lookahead:
             if len(self.known) >= REMEMBERED_PIECES:
                 self.known.clear()
