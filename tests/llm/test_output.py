@@ -6,7 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import xxhash
+import pytest
 from pyspark.sql import functions as F
 
 from gridsentry.llm import chat_format, language_model, sharding, training_order, warc
@@ -99,19 +99,25 @@ def test_chat_examples_read_back(spark):
         assert row.loss_chars == len(loss) and row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
-def test_losses_equal_a_plain_count(docs):
+@pytest.mark.parametrize("many", [0, 3000])
+def test_losses_equal_a_plain_count(docs, monkeypatch, many):
+    # Thousands of made-up words, in several ranges: none may share a count with another.
+    monkeypatch.setattr(language_model, "RANGE_WORDS", 5000)
     texts, wanted = ["a b a b", "a c", None, "B a"], ["a b", "b a b"]
+    texts += [" ".join(f"w{k * j}" for j in range(1, 12)) for k in range(many)]
+    wanted += texts[4::3]
     rows = language_model.loss_difference(docs(texts), docs(wanted)).orderBy("doc_id").collect()
-    number = lambda w: xxhash.xxh32_intdigest(w.lower()) % language_model.WORDS if w else 0
+    vocabulary = {w for t in texts for w in (t or "").lower().split()}
 
     def loss(text, corpus):
-        pairs = lambda t: list(zip([0, *map(number, (t or "").split())], map(number, (t or "").split())))
+        pairs = lambda t: list(zip(["", *(t or "").lower().split()], (t or "").lower().split()))
         seen = Counter(p for t in corpus for p in pairs(t))
         first = Counter(p[0] for t in corpus for p in pairs(t))
-        each = [-math.log((seen[p] + 0.01) / (first[p[0]] + 0.01 * language_model.WORDS)) for p in pairs(text)]
+        each = [-math.log((seen[p] + 0.01) / (first[p[0]] + 0.01 * len(vocabulary))) for p in pairs(text)]
         return sum(each) / max(1, len(each))
 
-    for row, text in zip(rows, texts):
+    assert len(rows) == len(texts)
+    for row, text in [*zip(rows, texts)][:: max(1, many // 40)]:
         assert math.isclose(row.target_loss, loss(text, wanted), abs_tol=1e-9)
         assert math.isclose(row.background_loss, loss(text, texts), abs_tol=1e-9)
         assert math.isclose(row.score, row.target_loss - row.background_loss, abs_tol=1e-9)
