@@ -4,13 +4,16 @@ Texts become lower-case tokens in which numbers, units after a number and
 capitalised words inside a sentence are typed placeholders. Windows of these
 template tokens are joined with the benchmark's. Where an item and a document
 agree, every placeholder's value in the item must stand for one value in the
-document; then a re-parameterised question counts like a verbatim one.
+document; then a re-parameterised question counts like a verbatim one. Names
+are also compared as plain words, so that a copy in other case is found.
 
 All work is done by Spark's built-in functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,9 @@ UNITS = [
     "euros", "cents", "w", "kw", "mw", "kwh", "mwh", "v", "kv", "hz", "degrees",
 ]
 
+# Forms in which windows are compared: with placeholders for names, or with names as words, whatever their case.
+NAMED, FOLDED = 0, 1
+
 NAME = "@"  # stands before a capitalised word that doesn't begin a sentence
 
 
@@ -38,26 +44,47 @@ def tokens(text_col: str) -> Column:
     return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME}]+"), "")
 
 
-def template_windows(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id_col``, ``at``, ``window`` (hash) and ``slots`` (the placeholders' values) per window."""
-    token = lambda k: F.get("tokens", F.col("at") + k)
+def near_tokens(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id_col``, ``at`` and ``near`` per window: its tokens after the one before it."""
+    rows = texts.select(F.col(id_col), tokens(text_col).alias("tokens")).where(F.size("tokens") >= WINDOW)
+    rows = rows.select(id_col, "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - WINDOW)).alias("at"))
+    near = [F.get("tokens", F.col("at") + k) for k in range(-1, WINDOW)]
+    return rows.select(id_col, "at", F.array(*near).alias("near"))
+
+
+def is_name(k: int) -> Column:
+    return F.startswith(F.get("near", F.lit(k + 1)), F.lit(NAME))
+
+
+def template(form: int) -> tuple[Column, Column]:
+    """A window's hash and its ``slots``, the placeholders' values."""
+    token = lambda k: F.get("near", F.lit(k + 1)) if form == NAMED else F.ltrim(F.get("near", F.lit(k + 1)), F.lit(NAME))
     number = lambda k: F.substring(token(k), 1, 1).between("0", "9")
     unit = lambda k: number(k - 1) & token(k).isin(UNITS)
-    name = lambda k: F.startswith(token(k), F.lit(NAME))
+    name = lambda k: is_name(k) if form == NAMED else F.lit(False)
     kind = lambda k: F.when(name(k), F.lit(NAME)).when(number(k), F.lit("#")).when(unit(k), F.lit("~")).otherwise(token(k))
     value = lambda k: F.when(name(k) | number(k) | unit(k), token(k))
-    rows = texts.select(F.col(id_col), tokens(text_col).alias("tokens")).where(F.size("tokens") >= WINDOW)
-    rows = rows.select(id_col, "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - WINDOW)).alias("at"))
-    return rows.select(
-        id_col,
-        "at",
-        F.xxhash64(*[kind(k) for k in range(WINDOW)]).alias("window"),
-        F.array(*[value(k) for k in range(WINDOW)]).alias("slots"),
-    )
+    return F.xxhash64(*[kind(k) for k in range(WINDOW)]), F.array(*[value(k) for k in range(WINDOW)])
+
 
+def item_windows(items: DataFrame) -> DataFrame:
+    """``item``, ``form``, ``at``, ``window`` and ``slots`` of every window with enough plain words."""
+    near = near_tokens(items, "item", "text")
+    forms = [F.struct(F.lit(f).alias("form"), *[c.alias(n) for c, n in zip(template(f), ("window", "slots"))]) for f in (NAMED, FOLDED)]
+    windows = near.select("item", "at", F.explode(F.array(*forms)).alias("w")).select("item", "at", "w.*")
+    return windows.where(F.size(F.array_compact("slots")) <= WINDOW - PLAIN_WORDS).distinct()
 
-def plain_enough(windows: DataFrame) -> DataFrame:
-    return windows.where(F.size(F.array_compact("slots")) <= WINDOW - PLAIN_WORDS)
+
+def matching_windows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Windows of ``docs`` that an item has in the same form, with their ``slots``."""
+    (named, named_slots), (folded, folded_slots) = template(NAMED), template(FOLDED)
+    # Without names both forms are the same.
+    any_name = reduce(Column.__or__, [is_name(k) for k in range(WINDOW)])
+    hashes = F.when(any_name, F.array(named, folded)).otherwise(F.array(folded))
+    windows = near_tokens(docs, "doc", "text").select("doc", "at", "near", F.explode(hashes).alias("window"))
+    # The planner sends the benchmark's windows to every task if they are small, and shuffles both sides if not.
+    slots = F.when(F.col("form") == NAMED, named_slots).otherwise(folded_slots)
+    return windows.join(keys, "window").withColumn("slots", slots).drop("near")
 
 
 def contaminated(
@@ -70,19 +97,18 @@ def contaminated(
     rows without an id are left out. Repeated items with one id count once.
     """
     known = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).alias("item"), F.col(text_col).alias("text"))
-    items = stored(plain_enough(template_windows(known, "item", "text")).distinct(), "benchmark-windows")
-    keys = items.select("item", F.col("at").alias("item_at"), "window")
-    sizes = items.groupBy("item").agg(F.count_distinct("at").alias("size"))
-    found = template_windows(docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text")), "doc", "text")
-    # The planner sends the benchmark's windows to every task if they are small, and shuffles both sides if not.
-    matches = stored(found.join(keys, "window").withColumn("shift", F.col("at") - F.col("item_at")), "matching-windows")
+    items = stored(item_windows(known), "benchmark-windows")
+    keys = items.select("item", "form", F.col("at").alias("item_at"), "window")
+    sizes = items.groupBy("item", "form").agg(F.count_distinct("at").alias("size"))
+    named = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text"))
+    matches = stored(matching_windows(named, keys).withColumn("shift", F.col("at") - F.col("item_at")), "matching-windows")
 
     aligned = matches.join(
-        items.select("item", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")),
-        ["item", "item_at", "window"],
+        items.select("item", "form", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")),
+        ["item", "form", "item_at", "window"],
     )
     # A place where a document follows an item has one shift, so it holds each of the item's windows once at most.
-    place = aligned.groupBy("doc", "item", "shift").agg(
+    place = aligned.groupBy("doc", "item", "form", "shift").agg(
         F.collect_set("item_at").alias("found"),
         F.min("at").alias("at"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
@@ -91,14 +117,12 @@ def contaminated(
     one_value = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
     one_source = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["slots"])))
     consistent = place.where(one_value & one_source)
-    held = consistent.groupBy("doc", "item").agg(
+    held = consistent.groupBy("doc", "item", "form").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n"), F.min("at").alias("at")
     )
-    return (
-        held.join(sizes, "item")
-        .where(F.col("n") >= LEAST_SHARE * F.col("size"))
-        .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), (F.col("n") / F.col("size")).alias("share"), "at")
-    )
+    share = F.struct((F.col("n") / F.col("size")).alias("share"), (-F.col("at")).alias("before"))
+    best = held.join(sizes, ["item", "form"]).where(F.col("n") >= LEAST_SHARE * F.col("size")).groupBy("doc", "item").agg(F.max(share).alias("best"))
+    return best.select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "best.share", (-F.col("best.before")).alias("at"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ def test_verbatim_and_renamed_items(spark, docs, prose):
         prose(50, 1) + " " + ITEM + " " + prose(50, 2),
         ITEM.upper(),
         ITEM.replace("Anna", "Berta").replace("120", "90").replace("km", "miles"),
-        ITEM.replace("Anna", "Berta", 1),  # two names for one slot
+        ITEM.replace("Anna", "Berta", 1),  # verbatim but for one name
         prose(80, 3),
         None,
         "",
         "if then",
+        ITEM.lower(),
     ]
-    assert leaks(spark, docs, texts, [ITEM, None, "short"]) == {(0, 0), (2, 0)}
+    assert leaks(spark, docs, texts, [ITEM, None, "short"]) == {(0, 0), (1, 0), (2, 0), (3, 0), (8, 0)}
 
 
 def test_repeated_rows_and_items_count_once(spark, docs, prose):
