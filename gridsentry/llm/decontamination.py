@@ -3,9 +3,10 @@
 Texts become lower-case tokens in which numbers, units after a number and
 capitalised words inside a sentence are typed placeholders. Windows of these
 template tokens are joined with the benchmark's. Where an item and a document
-agree, every placeholder's value in the item must stand for one value in the
-document; then a re-parameterised question counts like a verbatim one. Names
-are also compared as plain words, so that a copy in other case is found.
+agree, every placeholder's value in the item should stand for one value in the
+document; windows that contradict most others don't count. So a
+re-parameterised question counts like a verbatim one. Names are also compared
+as plain words, so that a copy in other case is found.
 
 All work is done by Spark's built-in functions.
 """
@@ -87,6 +88,19 @@ def matching_windows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return windows.join(keys, "window").withColumn("slots", slots).drop("near")
 
 
+def agreeing(windows: str) -> Column:
+    """``item_at`` of the windows that are verbatim or agree with most others on what each value of the item became."""
+    pairs = lambda w: F.filter(F.arrays_zip(w["item_slots"], w["slots"]), lambda p: p["item_slots"].isNotNull())
+    changed = F.exists(windows, lambda w: w["item_slots"] != w["slots"])
+    every = F.flatten(F.transform(windows, pairs))
+    times = F.transform(F.array_distinct(every), lambda p: F.struct(F.size(F.filter(every, lambda q: q == p)).alias("n"), p.alias("pair")))
+    rival = lambda t, u: (u["pair"]["item_slots"] == t["pair"]["item_slots"]) & (u > t)
+    usual = F.transform(F.filter(times, lambda t: ~F.exists(times, lambda u: rival(t, u))), lambda t: t["pair"])
+    fits = lambda w: (w["item_slots"] == w["slots"]) | (F.size(F.array_except(pairs(w), usual)) == 0)
+    kept = F.when(changed, F.filter(windows, fits)).otherwise(F.col(windows))
+    return F.transform(kept, lambda w: w["item_at"])
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
 ) -> DataFrame:
@@ -109,14 +123,10 @@ def contaminated(
     )
     # A place where a document follows an item has one shift, so it holds each of the item's windows once at most.
     place = aligned.groupBy("doc", "item", "form", "shift").agg(
-        F.collect_set("item_at").alias("found"),
+        F.collect_list(F.struct("item_at", "item_slots", "slots")).alias("windows"),
         F.min("at").alias("at"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
     )
-    pairs = F.filter("pairs", lambda p: p["item_slots"].isNotNull())
-    one_value = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
-    one_source = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["slots"])))
-    consistent = place.where(one_value & one_source)
+    consistent = place.select("doc", "item", "form", "at", agreeing("windows").alias("found"))
     held = consistent.groupBy("doc", "item", "form").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n"), F.min("at").alias("at")
     )

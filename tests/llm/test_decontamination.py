@@ -34,3 +34,13 @@ def test_repeated_rows_and_items_count_once(spark, docs, prose):
     kept = decontamination.without_benchmark(table, benchmark)
     assert [r.doc_id for r in kept.collect()] == [1] and set(kept.columns) == set(table.columns)
     assert decontamination.contaminated(table, benchmark.limit(0)).count() == 0
+
+
+def test_single_contradictions_leave_the_rest_of_the_item(spark, docs):
+    item = "on the table lie 3 apples and 5 pears that were picked in the old garden behind the house"
+    texts = [
+        item.replace("3", "4").replace("5", "4"),  # two values become one
+        ITEM.replace("Anna", "Berta", 1).replace("120", "90"),  # one name of two, and another number
+        "on the table lie 3 apples",
+    ]
+    assert leaks(spark, docs, texts, [item, ITEM]) == {(0, 0), (1, 1)}
