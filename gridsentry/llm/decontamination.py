@@ -6,7 +6,8 @@ template tokens are joined with the benchmark's. Where an item and a document
 agree, every placeholder's value in the item should stand for one value in the
 document; windows that contradict most others don't count. So a
 re-parameterised question counts like a verbatim one. Names are also compared
-as plain words, so that a copy in other case is found.
+as plain words, so that a copy in other case is found. Items that are too short
+or have too few plain words for this are looked for word by word.
 
 All work is done by Spark's built-in functions.
 """
@@ -32,8 +33,8 @@ UNITS = [
     "euros", "cents", "w", "kw", "mw", "kwh", "mwh", "v", "kv", "hz", "degrees",
 ]
 
-# Forms in which windows are compared: with placeholders for names, or with names as words, whatever their case.
-NAMED, FOLDED = 0, 1
+# Forms in which windows are compared: with placeholders for names, with names as words, or without any placeholder.
+NAMED, FOLDED, LITERAL = 0, 1, 2
 
 NAME = "@"  # stands before a capitalised word that doesn't begin a sentence
 
@@ -68,6 +69,10 @@ def template(form: int) -> tuple[Column, Column]:
     return F.xxhash64(*[kind(k) for k in range(WINDOW)]), F.array(*[value(k) for k in range(WINDOW)])
 
 
+def keys_of(items: DataFrame) -> DataFrame:
+    return items.select("item", "form", F.col("at").alias("item_at"), "window")
+
+
 def item_windows(items: DataFrame) -> DataFrame:
     """``item``, ``form``, ``at``, ``window`` and ``slots`` of every window with enough plain words."""
     near = near_tokens(items, "item", "text")
@@ -88,6 +93,14 @@ def matching_windows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return windows.join(keys, "window").withColumn("slots", slots).drop("near")
 
 
+def literal_windows(texts: DataFrame, id_col: str, length: int) -> DataFrame:
+    """``id_col``, ``at`` and ``window`` of every ``length`` tokens as they stand, in lower case."""
+    rows = texts.select(id_col, tokens("text").alias("tokens")).where(F.size("tokens") >= length)
+    rows = rows.select(id_col, "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - length)).alias("at"))
+    words = [F.ltrim(F.get("tokens", F.col("at") + k), F.lit(NAME)) for k in range(length)]
+    return rows.select(id_col, "at", F.xxhash64(F.lit(length), *words).alias("window"))
+
+
 def agreeing(windows: str) -> Column:
     """``item_at`` of the windows that are verbatim or agree with most others on what each value of the item became."""
     pairs = lambda w: F.filter(F.arrays_zip(w["item_slots"], w["slots"]), lambda p: p["item_slots"].isNotNull())
@@ -106,16 +119,23 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` of the item's windows found, and ``at`` (first matching token).
 
-    One row per document and item it contains. Texts of fewer than five tokens
-    and null texts match nothing; rows with one id count as one document, and
+    One row per document and item it contains. An item of fewer than five tokens
+    must stand there whole. Texts without tokens match nothing; rows with one id count as one document, and
     rows without an id are left out. Repeated items with one id count once.
     """
     known = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).alias("item"), F.col(text_col).alias("text"))
     items = stored(item_windows(known), "benchmark-windows")
-    keys = items.select("item", "form", F.col("at").alias("item_at"), "window")
-    sizes = items.groupBy("item", "form").agg(F.count_distinct("at").alias("size"))
     named = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text"))
-    matches = stored(matching_windows(named, keys).withColumn("shift", F.col("at") - F.col("item_at")), "matching-windows")
+    matches = matching_windows(named, keys_of(items))
+    no_slots = F.array().cast("array<string>")
+    bare = known.join(items.select("item").distinct(), "item", "left_anti").withColumn("length", F.least(F.size(tokens("text")), F.lit(WINDOW)))
+    for (length,) in bare.where("length > 0").select("length").distinct().collect():  # WINDOW values at most
+        exact = literal_windows(bare.where(F.col("length") == length), "item", length).distinct()
+        exact = stored(exact.select("item", F.lit(LITERAL).alias("form"), "at", "window", no_slots.alias("slots")), "literal-windows")
+        same = literal_windows(named, "doc", length).join(keys_of(exact), "window").withColumn("slots", no_slots)
+        items, matches = items.unionByName(exact), matches.unionByName(same)
+    sizes = items.groupBy("item", "form").agg(F.count_distinct("at").alias("size"))
+    matches = stored(matches.withColumn("shift", F.col("at") - F.col("item_at")), "matching-windows")
 
     aligned = matches.join(
         items.select("item", "form", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")),

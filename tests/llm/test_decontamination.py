@@ -44,3 +44,9 @@ def test_single_contradictions_leave_the_rest_of_the_item(spark, docs):
         "on the table lie 3 apples",
     ]
     assert leaks(spark, docs, texts, [item, ITEM]) == {(0, 0), (1, 1)}
+
+
+def test_short_items_and_items_of_numbers_are_found_verbatim(spark, docs):
+    items = ["What is 12 + 30?", "7 12 19 31 50 81 131", "Who Wrote The Old Song Of The Lake?"]
+    texts = ["They asked: what is 12 + 30? Nobody knew.", "Go on: 7 12 19 31 50 81 131 and so on", "WHAT IS 12 + 30", "what is 12 + 31?", items[2], "7 12 19 31"]
+    assert leaks(spark, docs, texts, items) == {(0, 0), (1, 1), (2, 0), (4, 2)}
