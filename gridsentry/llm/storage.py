@@ -12,10 +12,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def kept(df: DataFrame, purpose: str) -> str:
-    """Write ``df`` to a new folder of the shared scratch space and return its path."""
+def kept(df: DataFrame, purpose: str, file_rows: int = 0) -> str:
+    """Write ``df`` to a new folder of the shared scratch space and return its path.
+
+    A file holds at most ``file_rows`` rows, or any number if that is 0.
+    """
     path = scratch_folder(df.sparkSession, purpose) + "/data"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return path
 
 
