@@ -28,7 +28,7 @@ from gridsentry.llm.language_model import joined, packed, unpacked
 from gridsentry.llm.storage import kept, read_table, stored
 
 LONGEST = 4
-PIECE_BYTES = 16 << 20  # text that is counted at once
+PIECE_BYTES = 8 << 20  # text that is counted at once
 PART_WORDS = 1 << 19  # numbered words that a worker holds at a time
 RANGE_WORDS = 1 << 20  # running words whose phrases fall into one range
 SPREAD_BITS = 12  # a filter is cut into at most two to this power ranges at once
