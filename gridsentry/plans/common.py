@@ -18,20 +18,21 @@ class Tables:
 
     spark: SparkSession
     root: str
+    readings_root: str | None = None  # where the readings are, if not under ``root``
 
     @property
     def readings(self) -> DataFrame:
-        return tables.read_readings(self.spark, self.root)
+        return tables.read_readings(self.spark, self.readings_root or self.root)
 
     @property
     def stored_readings(self) -> DataFrame:
         """Power columns exactly as stored (NaN kept)."""
-        return tables.read_readings(self.spark, self.root, keep_nan=True)
+        return tables.read_readings(self.spark, self.readings_root or self.root, keep_nan=True)
 
     def pulled(self, as_of: dt.datetime | str, hours: int, keep_nan: bool = False) -> DataFrame:
         """Readings from ``hours`` before ``as_of`` on, from the days that hold them."""
         since = hours_before(ts_literal(as_of), hours)
-        return tables.read_readings(self.spark, self.root, keep_nan=keep_nan, since=since)
+        return tables.read_readings(self.spark, self.readings_root or self.root, keep_nan=keep_nan, since=since)
 
     @property
     def substations(self) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.operators import gaps, runs, stuck
+from gridsentry.operators import gaps
 from gridsentry.plans import discrepancy_jobs, gap_jobs, stuck_jobs
 from gridsentry.plans.common import Tables, resolve_as_of
 from gridsentry.session import materialize
@@ -77,9 +77,7 @@ def stuck_report(
     report before anything is written.
     """
     result = stuck_jobs.evaluate(spark, data_dir, as_of, hours, min_repeats)
-    # Every rule numbers and flags its runs on its own.
-    rule_series = [stuck.RULE_KEY, "min_repeats", *runs.SERIES]
-    runs.fail_on_rows(runs.run_invariant_violations(result.flagged, min(min_repeats), rule_series))
+    stuck_jobs.check_runs(result, min_repeats)
     kept = result.summary.limit(1).count() > 0
     bounds = sinks.report_bounds(result.flagged) if kept else None
     path = sinks.write_summary_csv(

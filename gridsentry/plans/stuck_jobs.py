@@ -37,10 +37,20 @@ def evaluate(
     min_repeats: Sequence[int] = (4,),
 ) -> stuck.StuckResult:
     t = Tables(spark, data_dir)
-    as_of = resolve_as_of(t, as_of)
+    return evaluate_tables(t, resolve_as_of(t, as_of), hours, min_repeats)
+
+
+def evaluate_tables(t: Tables, as_of, hours: Sequence[int] = (4,), min_repeats: Sequence[int] = (4,)) -> stuck.StuckResult:
     return stuck.evaluate_stuck_rules(pulled_rounded(t, as_of), hours, min_repeats)
 
 
+def check_runs(result: stuck.StuckResult, min_repeats: Sequence[int] = (4,)) -> None:
+    """Fail if a detected run doesn't have one value, one length and that many rows."""
+    # Every rule numbers and flags its runs on its own.
+    rule_series = [stuck.RULE_KEY, "min_repeats", *runs.SERIES]
+    runs.fail_on_rows(runs.run_invariant_violations(result.flagged, min(min_repeats), rule_series))
+
+
 def stuck_value_alerts(
     spark: SparkSession,
     data_dir: str,

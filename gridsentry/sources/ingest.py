@@ -3,18 +3,18 @@
 The clean table is plain Parquet partitioned by ``year`` and ``date`` of
 ``ts``. A load is a merge on ``auto_index``: rows already stored are skipped,
 so reruns and overlapping files add nothing, and a load that stopped half way
-is finished by running it again. The anti join also matches on the partition
-columns; since a given ``auto_index`` always lands in the same partition, the
-result is the same, and Spark can prune the stored partitions to those the new
-rows touch.
+is finished by running it again. A given ``auto_index`` always lands in the same
+partition, so new rows are compared with the stored rows of their own days only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridsentry.operators.prepare import ts_literal
 from gridsentry.sources.tables import READINGS_SCHEMA, SUBSTATIONS_SCHEMA, all_attributes_nan_to_null
@@ -23,6 +23,9 @@ DEFAULT_EARLIEST = "2020-01-01 00:00:00"
 STATION_ID_PATTERN = r"^SS[0-9]+\z"
 PARTITION_COLUMNS = ["year", "date"]
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
+PARTITIONED_SCHEMA = T.StructType(
+    [*READINGS_SCHEMA.fields, T.StructField("year", T.IntegerType()), T.StructField("date", T.DateType())]
+)
 
 
 def bad_row_reason(earliest: dt.datetime | str = DEFAULT_EARLIEST) -> Column:
@@ -54,41 +57,54 @@ def with_partitions(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("ts"), "date": F.to_date("ts")})
 
 
-def _stored_keys(spark: SparkSession, target: str) -> DataFrame | None:
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or no rows if nothing has been stored yet."""
     try:
-        stored = spark.read.parquet(target)
-    except Exception as exc:  # a target that does not exist yet has no rows
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return stored.select("auto_index", *PARTITION_COLUMNS)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def new_rows(spark: SparkSession, good: DataFrame, target: str) -> DataFrame:
-    """Good rows not yet stored in ``target``, with partition columns."""
-    rows = with_partitions(good)
-    stored = _stored_keys(spark, target)
-    if stored is None:
-        return rows
-    return rows.join(stored, ["auto_index", *PARTITION_COLUMNS], "left_anti")
+def days_of(rows: DataFrame) -> list[dt.date]:
+    """The dates of the rows, in order; a batch holds few."""
+    return sorted(r[0] for r in rows.select(F.to_date("ts")).distinct().collect())
 
 
-def merge_into_clean(spark: SparkSession, good: DataFrame, target: str) -> None:
-    """Append the rows of ``good`` whose ``auto_index`` is not stored yet.
+def read_days(spark: SparkSession, target: str, days: list[dt.date]) -> DataFrame:
+    """The stored readings of some days; no other day is read."""
+    stored = stored_or_empty(spark, target, PARTITIONED_SCHEMA)
+    years = sorted({day.year for day in days})
+    return stored.where(F.col("year").isin(years) & F.col("date").isin(days)).select(*READING_COLUMNS)
+
+
+def merge_into_clean(spark: SparkSession, good: DataFrame, target: str) -> list[dt.date]:
+    """Append the rows of ``good`` whose ``auto_index`` is not stored yet, and return the days of all its rows.
 
     One write job; its output is committed at the end of the job, so readers
     see either none or all of a load's files.
     """
-    rows = new_rows(spark, good, target)
-    # Sorting inside each write task (no extra shuffle, no task per day) keeps
-    # a station's rows together, so row-group statistics let station and time
-    # filters skip most of every file.
+    days = days_of(good)
+    stored = read_days(spark, target, days).select("auto_index")
+    rows = with_partitions(good.join(stored, "auto_index", "left_anti").select(*READING_COLUMNS))
+    # A day's rows go to few tasks, and a large day is split, so that files are neither many nor huge.
+    rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+    # Sorted inside each file, row-group statistics let station and time filters skip most of it.
     rows = rows.sortWithinPartitions("date", "substation_id", "source_tag", "ts")
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    return days
 
 
 def append_quarantine(bad: DataFrame, quarantine: str) -> None:
-    bad.write.mode("append").parquet(quarantine)
+    """Add the bad rows that are not in the quarantine yet, each once."""
+    known = stored_or_empty(bad.sparkSession, quarantine, bad.schema)
+    bad.subtract(known).write.mode("append").parquet(quarantine)
+
+
+def read_raw(spark: SparkSession, source: str) -> DataFrame:
+    """Raw reading files with the fixed schema."""
+    return spark.read.schema(READINGS_SCHEMA).parquet(source)
 
 
 def ingest_files(
@@ -99,15 +115,14 @@ def ingest_files(
     earliest: dt.datetime | str = DEFAULT_EARLIEST,
 ) -> None:
     """Load raw reading files into the clean table, quarantining bad rows."""
-    raw = spark.read.schema(READINGS_SCHEMA).parquet(source)
-    good, bad = split_raw(raw, earliest)
+    good, bad = split_raw(read_raw(spark, source), earliest)
     merge_into_clean(spark, good, target)
-    append_quarantine(bad.select(*READING_COLUMNS, "reason"), quarantine)
+    append_quarantine(bad, quarantine)
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
     """The clean table with its reading columns (partition columns dropped)."""
-    return spark.read.parquet(target).select(*READING_COLUMNS)
+    return spark.read.schema(PARTITIONED_SCHEMA).parquet(target).select(*READING_COLUMNS)
 
 
 def read_time_range(
