@@ -1,7 +1,5 @@
--- Median percent per 195-minute window starting every hour over 15-minute slots, for windows
--- that have closed by the newest reading time.
-WITH e AS (SELECT max(ts) AS e FROM readings),
-slots AS (
+-- Median percent per 195-minute window starting every hour over 15-minute slots.
+WITH slots AS (
     SELECT r.substation_id, s.substation_name, time_bucket(INTERVAL 15 MINUTE, r.ts) AS slot,
            avg(r.v) FILTER (WHERE r.source_tag = 'PSS_SCADA_CLT') AS sc,
            avg(r.v) FILTER (WHERE r.source_tag = 'PSS_METER_RES') AS me
@@ -36,4 +34,4 @@ med AS (
 )
 SELECT window_start, window_start + INTERVAL 195 MINUTE AS window_end, substation_id, substation_name,
        round_even(agg * 100, 0) / 100 AS diff_pct
-FROM med, e WHERE agg >= 15 AND window_start + INTERVAL 195 MINUTE <= e.e
+FROM med WHERE agg >= 15
