@@ -7,11 +7,14 @@ from __future__ import annotations
 
 from gridsentry.plans import (
     backfill_jobs,
+    clean_store,
     discrepancy_jobs,
     gap_jobs,
+    hourly_run,
     prepare_jobs,
     profile_jobs,
     source_jobs,
+    station_jobs,
     stuck_jobs,
 )
 from gridsentry.streaming import stream_jobs
@@ -79,4 +82,9 @@ JOBS = {
     "top_stuck_series": stuck_jobs.top_stuck_series,
     "meter_zero_while_scada_live": profile_jobs.meter_zero_while_scada_live,
     "feed_clock_faults": profile_jobs.feed_clock_faults,
+    "corrected_readings": clean_store.corrected_readings,
+    "hourly_alert_run": hourly_run.hourly_alert_run,
+    "client_generation_check": station_jobs.client_generation_check,
+    "station_incidents": station_jobs.station_incidents,
+    "gap_recovery_notices": station_jobs.gap_recovery_notices,
 }

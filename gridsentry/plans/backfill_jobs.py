@@ -62,7 +62,10 @@ def hourly_discrepancy_backfill(
     own anchor.
     """
     t = Tables(spark, data_dir)
-    start, end = default_period(t, start, end)
+    return replayed_discrepancies(t, *default_period(t, start, end), thresholds, hours, funcs)
+
+
+def replayed_discrepancies(t: Tables, start, end, thresholds=(15,), hours=(3,), funcs=("median",)) -> DataFrame:
     rows = period_rows(t, start, end, LOOKBACK_HOURS)
     diffs = disc.slot_differences(disc.paired_slots(rows, t.substations))
     return disc.sweep_discrepancy_rules(fan_out(diffs, start, end), thresholds, hours, funcs, run_keys=["run_at"])
@@ -97,12 +100,16 @@ def discrepancy_episodes(
     hours: int = 3,
     func: str = "median",
 ) -> DataFrame:
-    """Consecutive hourly alerts of a station merged into episodes.
+    """Consecutive hourly alerts of a station merged into episodes."""
+    return episodes(hourly_discrepancy_backfill(spark, data_dir, start, end, (threshold,), (hours,), (func,)))
+
+
+def episodes(alerts: DataFrame) -> DataFrame:
+    """Alerts at consecutive hours as one row each.
 
     Runs at consecutive hours share ``hours since epoch - row number``, the
     classic islands key; the window holds one station's alert hours only.
     """
-    alerts = hourly_discrepancy_backfill(spark, data_dir, start, end, (threshold,), (hours,), (func,))
     key = ["substation_id", "substation_name"]
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     hour_no = F.timestamp_diff("HOUR", epoch, F.col("run_at"))

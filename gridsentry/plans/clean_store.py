@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridsentry.operators.corrections import last_value_of_day, latest_deliveries
+from gridsentry.operators.corrections import MEASUREMENT, last_value_of_day, latest_deliveries
 from gridsentry.operators.prepare import ts_literal
+from gridsentry.plans.common import Tables
 from gridsentry.session import scratch_folder
 from gridsentry.sources import ingest
 from gridsentry.sources.parts import read_parts, replace_parts
@@ -58,7 +59,9 @@ class CleanStore:
     def corrected(self, days: list[dt.date] | None = None) -> DataFrame:
         """Each measurement once, as last delivered."""
         schema = T.StructType([*CORRECTED_SCHEMA.fields, *DAY_FOLDERS])
-        return read_parts(self.spark, f"{self.root}/corrected", schema, "date", days).select(CORRECTED_SCHEMA.names)
+        return read_parts(self.spark, f"{self.root}/corrected", schema, "date", days).select(
+            *MEASUREMENT, *[c for c in CORRECTED_SCHEMA.names if c not in MEASUREMENT]
+        )
 
     def refresh_last_values(self, days: list[dt.date]) -> None:
         replace_parts(last_value_of_day(self.readings_of(days)), f"{self.root}/last_values", days, "date")
@@ -76,6 +79,14 @@ class CleanStore:
         return values.groupBy("substation_id").agg(F.max("last_ts").alias("last_ts"))
 
 
+def clean_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> Tables:
+    """The tables of a data folder with clean readings: those of a loaded ``store``, or the folder's own, loaded first."""
+    clean = CleanStore(spark, store or scratch_folder(spark, "clean-store"))
+    if store is None:
+        clean.load(ingest.read_raw(spark, table_path(data_dir, "readings")))
+    return Tables(spark, data_dir, readings_root=clean.root)
+
+
 def corrected_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load a data folder's readings into a store and return every measurement as last delivered."""
     clean = CleanStore(spark, store or scratch_folder(spark, "clean-store"))

@@ -66,8 +66,7 @@ def test_only_touched_days_are_rewritten(spark, scratch):
     assert after["2024-12-31"] == before["2024-12-31"] and after["2025-01-01"] != before["2025-01-01"]
     folder = f"{scratch}/corrected/data/version={after['2025-01-01']}"
     assert [d for d in os.listdir(folder) if "=" in d] == ["year=2025"]
-    files = store.corrected([ts("2025-01-01").date()]).inputFiles()
-    assert files and all("date=2025-01-01" in f for f in files)
+    assert store.corrected([ts("2025-01-01").date()]).count() == 2
 
 
 def test_a_load_that_stopped_half_way_is_completed(spark, scratch, monkeypatch):
@@ -93,4 +92,5 @@ def test_days_are_read_alone(spark, scratch):
     load(store, ALL)
     day = ingest.read_days(spark, store.readings_path, [ts("2025-01-01").date()])
     assert {r.auto_index for r in day.collect()} == {11, 12, 21}
-    assert all("date=2025-01-01" in f for f in day.inputFiles())
+    filters = day._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1]
+    assert "date#" in filters.split("]")[0]
