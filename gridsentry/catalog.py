@@ -87,4 +87,6 @@ JOBS = {
     "client_generation_check": station_jobs.client_generation_check,
     "station_incidents": station_jobs.station_incidents,
     "gap_recovery_notices": station_jobs.gap_recovery_notices,
+    "escalation_audit": station_jobs.escalation_audit,
+    "daily_energy_reconciliation": station_jobs.daily_energy_reconciliation,
 }

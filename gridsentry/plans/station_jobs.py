@@ -11,15 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.functions.columns import SCADA_TAG
+from gridsentry.functions.columns import METER_TAG, SCADA_TAG, floor_quarter_hour
 from gridsentry.operators import gaps, runs
+from gridsentry.operators.audit import audited_escalations
 from gridsentry.operators.incidents import merged_incidents
 from gridsentry.operators.nearest import nearest_in_time
 from gridsentry.operators.prepare import ts_literal
 from gridsentry.operators.recovery import GAP, recovery_notices
 from gridsentry.plans import stuck_jobs
 from gridsentry.plans.backfill_jobs import episodes, replayed_discrepancies
-from gridsentry.plans.clean_store import clean_tables
+from gridsentry.plans.clean_store import clean_tables, corrected_readings
 from gridsentry.plans.common import Tables, resolve_as_of, whole_hour
 from gridsentry.session import materialize
 from gridsentry.sources.ingest import stored_or_empty
@@ -73,6 +74,37 @@ def station_incidents(spark: SparkSession, data_dir: str, store: str | None = No
     return merged_incidents(faults.unionByName(closed(apart, "discrepancy", "first_run", "last_run")))
 
 
+def escalation_audit(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None, store: str | None = None
+) -> DataFrame:
+    """Which data-gap escalations were sent, how late, which never were, and which had no silence behind them."""
+    t = clean_tables(spark, data_dir, store)
+    return audited_escalations(t.readings, t.levels, t.sent_alerts, resolve_as_of(t, as_of))
+
+
+def daily_energy_reconciliation(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Each station's energy per day by SCADA and by meter, in all slots and in those that both have.
+
+    Works on measurements as last delivered. A quarter-hour's energy is its
+    mean power times 0.25 hours; missing ones are not estimated.
+    """
+    rows = corrected_readings(spark, data_dir, store).where(
+        F.col("attribute_1").isNotNull() & F.col("source_tag").isin(SCADA_TAG, METER_TAG)
+    )
+    energy = lambda tag: F.avg(F.when(F.col("source_tag") == tag, F.col("attribute_1"))) * 0.25
+    slots = rows.groupBy("substation_id", floor_quarter_hour("ts").alias("slot")).agg(
+        energy(SCADA_TAG).alias("scada"), energy(METER_TAG).alias("meter")
+    )
+    paired = F.col("scada").isNotNull() & F.col("meter").isNotNull()
+    return slots.groupBy("substation_id", F.to_date("slot").alias("day")).agg(
+        F.sum("scada").alias("scada_mwh"),
+        F.sum("meter").alias("meter_mwh"),
+        F.count_if(paired).alias("n_paired"),
+        F.sum(F.when(paired, F.col("scada"))).alias("paired_scada_mwh"),
+        F.sum(F.when(paired, F.col("meter"))).alias("paired_meter_mwh"),
+    )
+
+
 def gap_recovery_notices(
     spark: SparkSession,
     data_dir: str,

@@ -89,3 +89,42 @@ def test_recovery_is_told_once(spark, scratch):
     assert notices(dry_run=True) == want
     assert notices() == want
     assert notices() == []
+
+
+def test_escalations_are_audited(spark, scratch):
+    rows = [
+        reading("SS00001", SCADA, "2025-01-01 10:00:00", 1.0),
+        reading("SS00001", SCADA, "2025-01-01 12:10:00", 1.0),
+        reading("SS00002", SCADA, "2025-01-01 12:30:00", 1.0),
+        reading("ss00001", SCADA, "2025-01-01 10:30:00", 1.0),  # a bad row ends no silence
+    ]
+    sent = [
+        ("SS00001", ts("2025-01-01 10:00:00"), 1, ts("2025-01-01 11:05:30")),
+        ("SS00001", ts("2025-01-01 10:00:00"), 1, ts("2025-01-01 11:05:31")),  # recorded twice
+        ("SS00001", ts("2024-12-01 00:00:00"), 1, ts("2024-12-01 02:00:00")),
+        ("SS00002", ts("2025-01-01 11:00:00"), 3, ts("2025-01-01 12:00:00")),
+        ("SS00002", ts("2025-01-01 11:00:00"), 1, ts("2025-01-01 13:00:00")),  # after the audit
+    ]
+    folder = write_tables(spark, scratch, readings=rows, levels=LEVELS, sent=sent)
+    gap, end = ts("2025-01-01 10:00:00"), ts("2025-01-01 12:10:00")
+    found = {tuple(r) for r in station_jobs.escalation_audit(spark, folder).collect()}
+    assert found == {
+        ("SS00001", gap, 1, "sent", ts("2025-01-01 11:00:00"), end, ts("2025-01-01 11:05:30"), 5),
+        ("SS00001", gap, 2, "unsent", ts("2025-01-01 12:00:00"), end, None, None),
+        ("SS00001", ts("2024-12-01 00:00:00"), 1, "before_history", None, None, ts("2024-12-01 02:00:00"), None),
+        ("SS00002", ts("2025-01-01 11:00:00"), 3, "unfounded", None, None, ts("2025-01-01 12:00:00"), None),
+    }
+
+
+def test_energy_counts_corrected_values_once(spark, scratch):
+    rows = [
+        reading("SS00001", SCADA, "2025-01-01 12:00:00", 99.0, auto_index=901),
+        reading("SS00001", SCADA, "2025-01-01 12:00:00", 8.0, auto_index=902),  # corrects the one before
+        reading("SS00001", SCADA, "2025-01-01 12:05:00", 4.0),  # same quarter-hour: mean of 6
+        reading("SS00001", SCADA, "2025-01-01 12:15:00", -2.0),
+        reading("SS00001", METER, "2025-01-01 12:00:00", 5.0),
+        reading("SS00001", METER, "2025-01-02 00:00:00", 4.0),
+    ]
+    folder = write_tables(spark, scratch, readings=rows)
+    found = station_jobs.daily_energy_reconciliation(spark, folder).orderBy("day").collect()
+    assert [tuple(r)[2:] for r in found] == [(1.0, 1.25, 1, 1.5, 1.25), (None, 1.0, 0, None, None)]
