@@ -5,8 +5,9 @@
     python -m gridsentry.cli discrepancy-report --data /data/telemetry --out /out/reports
     python -m gridsentry.cli stuck-report --data /data/telemetry --out /out/reports
     python -m gridsentry.cli gap-job --data /data/telemetry --log /state/sent --status /state/status
+    python -m gridsentry.cli hourly-run --data /data/telemetry --store /state/clean
 
-``--as-of`` defaults to the newest reading time in the data. The session takes
+``--as-of`` defaults to the current time. The session takes
 its master and settings from ``spark-submit`` or the environment.
 """
 
@@ -17,7 +18,7 @@ import datetime as dt
 import sys
 
 from gridsentry.catalog import JOBS
-from gridsentry.plans import runners
+from gridsentry.plans import hourly_run, runners
 from gridsentry.session import build_session
 
 
@@ -29,14 +30,23 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name", choices=sorted(JOBS))
     q.add_argument("--data", required=True)
     q.add_argument("--out", required=True)
-    for name in ("discrepancy-report", "stuck-report"):
+    numbers = lambda text: tuple(int(n) for n in text.split(","))
+    for name, hours in {"discrepancy-report": (3,), "stuck-report": (4,)}.items():
         r = sub.add_parser(name)
         r.add_argument("--data", required=True)
         r.add_argument("--out", required=True)
         r.add_argument("--as-of", help="run time; default now")
-        if name == "discrepancy-report":
+        r.add_argument("--hours", type=numbers, default=hours, help="lengths of the window, comma-separated")
+        if name == "stuck-report":
+            r.add_argument("--min-repeats", type=numbers, default=(4,), help="shortest runs, comma-separated")
+        else:
+            r.add_argument("--thresholds", type=numbers, default=(15,), help="percentages, comma-separated")
             r.add_argument("--funcs", default="median", help="comma-separated, e.g. median,max")
             r.add_argument("--evidence", help="folder for all evidence rows (replaced each run)")
+    h = sub.add_parser("hourly-run", help="load new readings, run all detectors and print the number of alerts")
+    h.add_argument("--data", required=True)
+    h.add_argument("--store", required=True, help="folder of the clean store")
+    h.add_argument("--as-of", help="run time; default now")
     g = sub.add_parser("gap-job")
     g.add_argument("--data", required=True)
     g.add_argument("--log", required=True)
@@ -59,12 +69,21 @@ def main(argv: list[str] | None = None) -> int:
         JOBS[args.name](spark, args.data).write.mode("overwrite").parquet(args.out)
     elif args.command == "discrepancy-report":
         run = runners.discrepancy_report(
-            spark, args.data, args.out, args.as_of, funcs=tuple(args.funcs.split(",")), evidence_folder=args.evidence
+            spark,
+            args.data,
+            args.out,
+            args.as_of,
+            args.thresholds,
+            args.hours,
+            tuple(args.funcs.split(",")),
+            args.evidence,
         )
         print(run.summary_csv or "no alert")
     elif args.command == "stuck-report":
-        run = runners.stuck_report(spark, args.data, args.out, args.as_of)
+        run = runners.stuck_report(spark, args.data, args.out, args.as_of, args.hours, args.min_repeats)
         print(run.summary_csv or "no alert")
+    elif args.command == "hourly-run":
+        print(f"{hourly_run.hourly_alert_run(spark, args.data, args.store, args.as_of).count()} alerts")
     else:
         ids = args.ids.split(",") if args.ids else None
         run = runners.data_gap_run(
