@@ -67,11 +67,12 @@ def test_gap_run_logs_once_and_publishes_status(spark, scratch):
 
 
 def test_cli_lists_every_query(capsys):
+    from gridsentry.catalog import JOBS
     from gridsentry.cli import main
 
     assert main(["list"]) == 0
     names = capsys.readouterr().out.split()
-    assert "discrepancy_alerts" in names and len(names) == 62
+    assert names == sorted(JOBS) and len(names) == 69
 
 
 def test_cli_runs_a_query(spark, scratch):
