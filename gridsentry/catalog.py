@@ -13,6 +13,7 @@ from gridsentry.plans import (
     hourly_run,
     prepare_jobs,
     profile_jobs,
+    quality_jobs,
     source_jobs,
     station_jobs,
     stuck_jobs,
@@ -89,4 +90,8 @@ JOBS = {
     "gap_recovery_notices": station_jobs.gap_recovery_notices,
     "escalation_audit": station_jobs.escalation_audit,
     "daily_energy_reconciliation": station_jobs.daily_energy_reconciliation,
+    "delivery_latency": quality_jobs.delivery_latency,
+    "station_power_series": quality_jobs.station_power_series,
+    "discrepancy_causes": quality_jobs.discrepancy_causes,
+    "station_quality_scorecard": quality_jobs.station_quality_scorecard,
 }

@@ -50,6 +50,11 @@ class Tables:
     def sent_alerts(self) -> DataFrame:
         return tables.read_sent_alerts(self.spark, self.root)
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """When each reading was stored."""
+        return tables.read_table(self.spark, self.root, "deliveries")
+
 
 def resolve_as_of(t: Tables, as_of: dt.datetime | str | None) -> dt.datetime | str:
     """``as_of`` as given, or the newest reading time when replaying a stored table.

@@ -66,12 +66,17 @@ SENT_ALERTS_SCHEMA = T.StructType(
     ]
 )
 
+DELIVERIES_SCHEMA = T.StructType(
+    [T.StructField("auto_index", T.LongType()), T.StructField("stored_at", T.TimestampNTZType())]
+)
+
 TABLE_SCHEMAS = {
     "readings": READINGS_SCHEMA,
     "substations": SUBSTATIONS_SCHEMA,
     "escalation_levels": LEVELS_SCHEMA,
     "gap_contacts": CONTACTS_SCHEMA,
     "sent_alerts": SENT_ALERTS_SCHEMA,
+    "deliveries": DELIVERIES_SCHEMA,
 }
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["readings", "substations", "escalation_levels", "gap_contacts", "sent_alerts"]
+TABLES = ["readings", "substations", "escalation_levels", "gap_contacts", "sent_alerts", "deliveries"]
 
 
 def norm(value):

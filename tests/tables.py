@@ -36,7 +36,7 @@ def station(sid, kind="SOLAR", name=None, capacity=50.0):
     return (sid, name if name is not None else f"Station {sid}", kind, None if capacity is None else float(capacity))
 
 
-def write_tables(spark, folder, readings=(), substations=(), levels=(), contacts=(), sent=()):
+def write_tables(spark, folder, readings=(), substations=(), levels=(), contacts=(), sent=(), deliveries=()):
     """Write every table (empty ones too) as ``<folder>/<name>.parquet``."""
     content = {
         "readings": list(readings),
@@ -44,6 +44,7 @@ def write_tables(spark, folder, readings=(), substations=(), levels=(), contacts
         "escalation_levels": list(levels),
         "gap_contacts": list(contacts),
         "sent_alerts": list(sent),
+        "deliveries": list(deliveries),
     }
     for name, rows in content.items():
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
