@@ -26,7 +26,7 @@ from gridsentry.llm.bpe import slices
 from gridsentry.llm.storage import read_table
 
 SMOOTHING = 0.01
-RANGE_WORDS = 1 << 22  # running words whose counts fall into one range of hashes
+RANGE_WORDS = 1 << 21  # running words whose counts fall into one range of hashes
 PIECE_BYTES = 16 << 20  # text that is counted at once before it is shuffled
 PIECE_ROWS = 1 << 16  # rows of a piece are numbered with 16 bits
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
