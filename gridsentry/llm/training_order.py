@@ -14,6 +14,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -110,6 +111,19 @@ def sequences(batches: Iterable[pa.RecordBatch], ranks: str, length: int) -> Ite
         yield np.frombuffer((left + end * length)[:stride], ID_TYPE).reshape(1, length)
 
 
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Cuts files into the same partitions in every job inside, also when executors join or leave."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
 def write_in_order(
     texts: DataFrame, text_col: str, folder: str, key: int, length: int = LENGTH, shard_places: int = SHARD_PLACES
 ) -> DataFrame:
@@ -119,6 +133,12 @@ def write_in_order(
     their bytes and then to encode and place them. Rows count each, repeated or
     not; other columns are not read. An empty table gives an empty manifest.
     """
+    with steady_splits(texts.sparkSession):
+        return write_shards(texts, text_col, folder, key, length, shard_places)
+
+
+def write_shards(texts: DataFrame, text_col: str, folder: str, key: int, length: int, shard_places: int) -> DataFrame:
+    """The two jobs of ``write_in_order``; the second finds each partition's start by its number."""
     spec = texts.sparkSession.sparkContext.broadcast(rank_text())
     column = texts.select(F.col(text_col).cast("string").alias("text"))
 

@@ -82,6 +82,23 @@ def test_every_sequence_is_at_its_place(spark, docs, prose):
     assert [(r.slot, r.ids_crc32) for r in rows] == [(k, zlib.crc32(s.astype("<u2").tobytes())) for k, s in enumerate(want)]
 
 
+def test_files_are_cut_alike_when_the_cluster_changes(spark, docs, prose):
+    path = scratch_folder(spark, "texts") + "/data"
+    docs([prose(200, k) for k in range(200)]).coalesce(1).write.parquet(path)
+    cuts = lambda: spark.read.parquet(path).rdd.getNumPartitions()
+    workers, cost = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"
+    spark.conf.set(cost, "1")  # lets a small file be cut
+    try:
+        with training_order.steady_splits(spark):
+            before = cuts()
+            spark.conf.set(workers, "97")
+            assert cuts() == before
+        assert cuts() != before
+    finally:
+        spark.conf.unset(workers)
+        spark.conf.unset(cost)
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns; some hold control strings on purpose.
     turns = [
