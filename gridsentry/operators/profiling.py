@@ -45,10 +45,18 @@ def feed_completeness_daily(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_measurements(readings: DataFrame) -> DataFrame:
-    """(station, tag, ts) delivered under more than one ``auto_index``, and whether values disagree."""
+    """(station, tag, ts) delivered under more than one ``auto_index``, and whether values disagree.
+
+    Few measurements come twice. The others are dropped where a measurement's
+    rows first meet, so that only the repeated ones are counted by distinct index and value.
+    """
     v = F.col("attribute_1")
+    same = Window.partitionBy(*SERIES, "ts")
+    repeated = F.min("auto_index").over(same) < F.max("auto_index").over(same)
+    rows = readings.select(*SERIES, "ts", "auto_index", "attribute_1").withColumn("_repeated", repeated)
     return (
-        readings.groupBy(*SERIES, "ts")
+        rows.where("_repeated")
+        .groupBy(*SERIES, "ts")
         .agg(
             F.count_distinct("auto_index").alias("n_indexes"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -56,7 +64,6 @@ def duplicate_measurements(readings: DataFrame) -> DataFrame:
             F.min(v).alias("min_value"),
             F.max(v).alias("max_value"),
         )
-        .where(F.col("n_indexes") > 1)
         .withColumn("conflicting", F.col("n_values") > 1)
     )
 
@@ -117,17 +124,20 @@ def orphan_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_values(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per feed: exact count of values and HyperLogLog++ estimate of distinct rounded values.
+def approx_distinct_values(readings: DataFrame, log_size: int = 14, slices: int = 8) -> DataFrame:
+    """Per feed: exact count of values and an estimate of the distinct rounded ones, from HyperLogLog sketches.
 
-    The sketch has a fixed size per group, so memory does not grow with history.
+    A sketch has at most ``2 ** log_size`` bytes, so memory does not grow with
+    history, and a short feed's is as small as its values, so it does not grow
+    with the number of feeds either. A feed's values are dealt into ``slices``,
+    so that a large one is sketched by several tasks.
     """
-    v = round2("attribute_1")
-    return (
-        readings.where(F.col("attribute_1").isNotNull())
-        .groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("n_values"), F.approx_count_distinct(v, rsd).alias("approx_distinct"))
-    )
+    value = F.xxhash64(round2("attribute_1"))
+    rows = readings.where(F.col("attribute_1").isNotNull()).select(*SERIES, value.alias("_value"))
+    part = F.pmod("_value", F.lit(slices)).alias("_slice")
+    parts = rows.groupBy(*SERIES, part).agg(F.count("*").alias("n"), F.hll_sketch_agg("_value", log_size).alias("sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return parts.groupBy(*SERIES).agg(F.sum("n").alias("n_values"), estimate.alias("approx_distinct"))
 
 
 def meter_zero_while_scada_live(diffs: DataFrame, min_scada: float = 0.5) -> DataFrame:

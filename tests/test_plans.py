@@ -90,3 +90,9 @@ def test_station_master_is_broadcast(spark):
 def test_top_k_numbering_is_detected_as_unpartitioned(plans):
     assert len(unpartitioned_windows(plans["top_discrepant_stations"])) == 1
     assert unpartitioned_windows(plans["value_runs"]) == []
+
+
+def test_distinct_estimates_take_no_fixed_memory_per_feed(plans):
+    """A feed with few values needs a small sketch, however many feeds there are."""
+    assert "approx_count_distinct" not in plans["approx_distinct_values"]
+    assert "hll_sketch_agg" in plans["approx_distinct_values"]
