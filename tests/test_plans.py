@@ -96,3 +96,9 @@ def test_distinct_estimates_take_no_fixed_memory_per_feed(plans):
     """A feed with few values needs a small sketch, however many feeds there are."""
     assert "approx_count_distinct" not in plans["approx_distinct_values"]
     assert "hll_sketch_agg" in plans["approx_distinct_values"]
+
+
+def test_only_repeated_measurements_are_counted_by_distinct_index(plans):
+    """Counting distinct indexes and values copies every row it reads, so it comes after the selection."""
+    plan = plans["duplicate_measurements"]
+    assert 0 < plan.index("Expand") < plan.index("Window")
