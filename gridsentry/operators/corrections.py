@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MEASUREMENT = ["substation_id", "source_tag", "ts"]
 
 
-def latest_deliveries(readings: DataFrame) -> DataFrame:
+def latest_deliveries(readings: DataFrame, keys: Sequence[str] = MEASUREMENT) -> DataFrame:
     """One row per measurement: its delivery with the greatest ``auto_index``, and ``n_deliveries``.
 
     The last delivery counts even where it lacks a value that an earlier one
-    had. Rows must be unique in ``auto_index``.
+    had. Rows must be unique in ``auto_index``. ``keys`` may add columns that a
+    measurement's rows have in common, such as those by which they are dealt to tasks.
     """
-    others = [c for c in readings.columns if c not in MEASUREMENT]
-    last = F.max_by(F.struct(*others), "auto_index").alias("last")
-    latest = readings.groupBy(*MEASUREMENT).agg(last, F.count("*").alias("n_deliveries"))
-    return latest.select(*[f"last.{c}" if c in others else c for c in readings.columns], "n_deliveries")
+    same = Window.partitionBy(*keys).orderBy("auto_index")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = readings.withColumns({"n_deliveries": F.count("*").over(whole), "_number": F.row_number().over(same)})
+    return counted.where("_number = n_deliveries").drop("_number")
 
 
 def last_value_of_day(readings: DataFrame) -> DataFrame:

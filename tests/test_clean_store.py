@@ -7,6 +7,7 @@ import os
 import pytest
 from tables import reading, ts
 
+from gridsentry.operators.corrections import MEASUREMENT, latest_deliveries
 from gridsentry.plans.clean_store import CleanStore
 from gridsentry.sources import ingest, parts
 from gridsentry.sources.tables import READINGS_SCHEMA
@@ -94,3 +95,19 @@ def test_days_are_read_alone(spark, scratch):
     assert {r.auto_index for r in day.collect()} == {11, 12, 21}
     filters = day._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1]
     assert "date#" in filters.split("]")[0]
+
+
+def test_a_load_deals_large_days_to_several_tasks_and_moves_rows_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
+    rows = [reading("SS00001", "PSS_SCADA_CLT", f"2025-01-0{1 + (i > 40)} 00:{i % 40:02}:00", i, auto_index=i) for i in range(1, 46)]
+    sizes = ingest.rows_by_day(spark.createDataFrame(rows * 2, READINGS_SCHEMA))
+    assert sizes == {ts("2025-01-01").date(): 80, ts("2025-01-02").date(): 10}
+    placed = ingest.by_day(spark.createDataFrame(rows * 2, READINGS_SCHEMA), sizes, "auto_index")
+    tasks = placed.groupBy("_task").count().collect()
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < 30
+    assert placed.select("_task", "auto_index").distinct().count() == 45
+    store = CleanStore(spark, scratch)
+    load(store, rows * 2)
+    assert store.readings_of([*sizes]).count() == 45
+    plan = latest_deliveries(placed, ["date", *MEASUREMENT, "_task"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 + plan.count("BroadcastExchange ") and "SortAggregate" not in plan
