@@ -37,6 +37,7 @@ from gridsentry.functions.columns import truncate_seconds
 
 SERIES = ["substation_id", "source_tag"]
 DAY_SECONDS = 86400
+ROWS_PER_TASK = 300_000
 
 
 def _label_whole_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -62,7 +63,12 @@ def _label_local_runs(rows: DataFrame, keys: Sequence[str], value: str, bucket_s
     v = F.col(value)
     prev = F.lag(v).over(w)
     starts = F.when(v.isNotNull() & prev.isNotNull() & (v == prev), 0).otherwise(1)
-    labeled = rows.withColumn("_bucket", truncate_seconds("ts", bucket_seconds)).withColumns(
+    # Tasks hold few rows however large the table is, so that they can sort in memory.
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    bucketed = rows.withColumn("_bucket", truncate_seconds("ts", bucket_seconds))
+    if tasks > 1:
+        bucketed = bucketed.repartition(tasks, *keys, "_bucket")
+    labeled = bucketed.withColumns(
         {
             "_local_run": F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             # First and last row of the bucket, so the bucket summary below is
