@@ -39,18 +39,22 @@ def rules_frame(spark, pairs: list[tuple[int, int]]) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pairs, "last_hours int, min_repeats int"))
 
 
-def window_rows(pulled: DataFrame, hours: Sequence[int], run_keys: Sequence[str] = ()) -> DataFrame:
+def window_rows(
+    pulled: DataFrame, hours: Sequence[int], run_keys: Sequence[str] = (), anchors: DataFrame | None = None
+) -> DataFrame:
     """Pulled rows fanned out to every rule window they fall in, solar night removed.
 
     ``pulled`` must be enriched (``energy_type``) and rounded. The anchor is the
     newest pulled ``ts`` (per ``run_keys`` group when given, else global) and is
-    taken before the night mask.
+    taken before the night mask. ``anchors`` has it per group where ``pulled``
+    lacks feeds.
     """
     hour_list = sorted(set(int(h) for h in hours))
     if run_keys:
         # One row per run; AQE broadcasts it once its size is measured, and the
         # shuffle on the run key spreads the fanned-out rows over all tasks.
-        anchors = pulled.groupBy(*run_keys).agg(F.max("ts").alias("anchor"))
+        if anchors is None:
+            anchors = pulled.groupBy(*run_keys).agg(F.max("ts").alias("anchor"))
         anchored = pulled.join(anchors, list(run_keys))
     else:
         anchored = with_anchor(pulled, latest_ts_frame(pulled))
@@ -82,12 +86,13 @@ def evaluate_stuck_rules(
     min_repeats: Sequence[int] = (4,),
     run_keys: Sequence[str] = (),
     materialize_flags: bool = True,
+    anchors: DataFrame | None = None,
 ) -> StuckResult:
     """Flags, kept series, evidence and summary of the stuck-value rules.
 
     ``pulled``: enriched, rounded readings of the job's pull. ``run_keys``
     (for example ``run_at`` in a backfill) evaluates many independent runs at
-    once; every grouping then includes them.
+    once; every grouping then includes them. ``anchors`` is as in ``window_rows``.
     """
     run_keys = list(run_keys)
     spark = pulled.sparkSession
@@ -100,7 +105,7 @@ def evaluate_stuck_rules(
         )
         flagged = rows
     else:
-        rows = window_rows(pulled, [h for h, _ in pairs], run_keys)
+        rows = window_rows(pulled, [h for h, _ in pairs], run_keys, anchors)
         # A feed's window is a few hours long, so one task can sort it whole.
         labeled = flag_runs(rows, keys=[*run_keys, RULE_KEY, *SERIES], value="attribute_1", bucket_seconds=None)
         flagged = labeled.join(rules_frame(spark, pairs), RULE_KEY).where(

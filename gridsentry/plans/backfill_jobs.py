@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridsentry.functions.columns import floor_hour
 from gridsentry.operators import discrepancy as disc
-from gridsentry.operators import prepare, stuck
+from gridsentry.operators import prepare, runs, stuck
 from gridsentry.operators.prepare import ts_literal
 from gridsentry.plans.common import Tables, default_period
 from gridsentry.session import materialize
@@ -84,11 +84,35 @@ def hourly_stuck_backfill(
     start, end = default_period(t, start, end)
     rows = period_rows(t, start, end, LOOKBACK_HOURS)
     pulled = prepare.enrich_readings(prepare.round_readings(rows), t.substations)
-    # Fanned-out rows feed the anchors, the runs and the evidence: shuffle them once by (run, feed), the partitioning the per-run
+    anchors = newest_by_run(rows, start, end)
+    # Few feeds repeat a value often enough; only their rows are copied to the runs that may find them.
+    hours_of_feed = runs_with_repeats(pulled, start, end, min(min_repeats, default=1))
+    seen_by = F.array_intersect(runs_containing(F.col("ts"), start, end, LOOKBACK_HOURS), "_hours")
+    fanned = pulled.join(hours_of_feed, runs.SERIES).withColumn("run_at", F.explode(seen_by)).drop("_hours")
+    # These rows feed the runs and the evidence: shuffle them once by (run, feed), the partitioning the per-run
     # windows need anyway, and keep that copy.
-    fanned = materialize(fan_out(pulled, start, end).repartition("run_at", "substation_id", "source_tag"))
-    result = stuck.evaluate_stuck_rules(fanned, hours, min_repeats, run_keys=["run_at"])
-    return result.summary
+    fanned = materialize(fanned.repartition("run_at", *runs.SERIES))
+    return stuck.evaluate_stuck_rules(fanned, hours, min_repeats, run_keys=["run_at"], anchors=anchors).summary
+
+
+def newest_by_run(rows: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """``run_at`` and ``anchor``, the newest reading that the run pulls."""
+    first_run = F.get(runs_containing(F.col("ts"), start, end, LOOKBACK_HOURS), F.lit(0))
+    newest = rows.groupBy(first_run.alias("_first_run")).agg(F.max("ts").alias("ts"))
+    return fan_out(newest, start, end).groupBy("run_at").agg(F.max("ts").alias("anchor"))
+
+
+def runs_with_repeats(pulled: DataFrame, start: dt.datetime, end: dt.datetime, n: int) -> DataFrame:
+    """Per feed the hours (``_hours``) whose pull may hold ``n`` equal values in a row.
+
+    A pull cuts the feed's history, so it has no longer repetition than the history has there.
+    """
+    history = prepare.mask_solar_night(pulled).select("auto_index", *runs.SERIES, "ts", "attribute_1")
+    repeated = runs.long_runs(runs.run_table(history), n)
+    first = F.greatest(floor_hour("first_ts"), ts_literal(start))
+    last = F.least(floor_hour(F.col("last_ts") + F.make_dt_interval(F.lit(0), F.lit(LOOKBACK_HOURS))), ts_literal(end))
+    hour = F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
+    return repeated.select(*runs.SERIES, hour.alias("_hour")).groupBy(*runs.SERIES).agg(F.collect_set("_hour").alias("_hours"))
 
 
 def discrepancy_episodes(

@@ -1,10 +1,11 @@
-"""Larger tables are dealt to more tasks, not to larger ones."""
+"""Larger tables are dealt to more tasks, not to larger ones, and only the rows that matter are copied."""
 
 from __future__ import annotations
 
-from tables import series
+from tables import series, station, write_tables
 
 from gridsentry.operators import runs
+from gridsentry.plans import backfill_jobs
 from gridsentry.sources.tables import READINGS_SCHEMA
 
 
@@ -14,3 +15,14 @@ def test_runs_in_longer_histories_use_more_tasks(spark, monkeypatch):
     found = runs.run_table(rows)
     assert ", 11), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.num_repeats for r in found.collect()) == [2] * 40 + [3] * 40
+
+
+def test_backfill_copies_only_feeds_that_repeat_a_value(spark, scratch, monkeypatch):
+    stuck = series("SS00001", "PSS_SCADA_CLT", "2025-01-01 08:00:00", [5, 5, 5, 5, 6, 7])
+    live = series("SS00002", "PSS_SCADA_CLT", "2025-01-01 08:00:00", range(12))
+    write_tables(spark, scratch, stuck + live, [station("SS00001"), station("SS00002")])
+    copied, materialize = [], backfill_jobs.materialize
+    monkeypatch.setattr(backfill_jobs, "materialize", lambda df: copied.append(materialize(df)) or copied[-1])
+    found = backfill_jobs.hourly_stuck_backfill(spark, scratch, "2025-01-01 08:00:00", "2025-01-01 12:00:00").collect()
+    assert {r.substation_id for r in copied[0].collect()} == {"SS00001"}
+    assert {(r.run_at.hour, r.num_repeats) for r in found} == {(h, n) for h in (9, 10, 11, 12) for n in (4, None)}
