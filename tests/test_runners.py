@@ -72,7 +72,7 @@ def test_cli_lists_every_query(capsys):
 
     assert main(["list"]) == 0
     names = capsys.readouterr().out.split()
-    assert names == sorted(JOBS) and len(names) == 69
+    assert names == sorted(JOBS) and len(names) == 73
 
 
 def test_cli_runs_a_query(spark, scratch):
