@@ -15,15 +15,17 @@ two levels:
 1. Rows are windowed per (series, time bucket), by default one day. Each task
    sees at most one bucket of one feed and numbers the runs inside it
    (``_local_run``) and counts each run piece (``_piece_len``).
-2. One summary row per (series, bucket) holds the first and last value, the
-   number of local runs and the lengths of the first and last piece. A window
-   over these small rows, per series in bucket order, decides whether each
-   bucket's first run continues the previous bucket's last run and turns the
-   local numbers into global ones with a running sum. Pieces that belong to
-   one global run are summed to get its full length.
+2. One summary row per (series, bucket) holds the number of local runs and the
+   value, length and end of the first and the last piece. Windows over these
+   small rows, per series in bucket order, decide whether each bucket's first
+   run continues the previous bucket's last run, turn the local numbers into
+   global ones with a running sum, and add up the pieces of a run that bucket
+   edges cut.
 
 The bucket summaries are then joined back on (series, bucket), which is the
-partitioning the rows already have, so rows are shuffled exactly once.
+partitioning the rows already have, so rows are shuffled exactly once. A run is
+returned from the bucket it starts in, so runs are not shuffled at all, and what
+a task holds does not grow with the table.
 """
 
 from __future__ import annotations
@@ -57,102 +59,69 @@ def _label_whole_series(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
 _ORDER = ["ts", "auto_index"]
 
 
-def _label_local_runs(rows: DataFrame, keys: Sequence[str], value: str, bucket_seconds: int) -> DataFrame:
-    keys = list(keys)
+def _tasks_for(rows: DataFrame) -> int:
+    """So many that each holds few rows however large the table is, and can sort in memory."""
+    return rows.count() // ROWS_PER_TASK + 1
+
+
+def _label_local_runs(rows: DataFrame, keys: list[str], value: str, bucket_seconds: int, tasks: int) -> DataFrame:
     w = Window.partitionBy(*keys, "_bucket").orderBy(*_ORDER)
     v = F.col(value)
     prev = F.lag(v).over(w)
     starts = F.when(v.isNotNull() & prev.isNotNull() & (v == prev), 0).otherwise(1)
-    # Tasks hold few rows however large the table is, so that they can sort in memory.
-    tasks = rows.count() // ROWS_PER_TASK + 1
-    bucketed = rows.withColumn("_bucket", truncate_seconds("ts", bucket_seconds))
+    # The join with the summaries drops rows without a time; dropped here, both its sides can use one shuffle.
+    bucketed = rows.withColumn("_bucket", truncate_seconds("ts", bucket_seconds)).where(F.col("_bucket").isNotNull())
     if tasks > 1:
         bucketed = bucketed.repartition(tasks, *keys, "_bucket")
-    labeled = bucketed.withColumns(
-        {
-            "_local_run": F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            # First and last row of the bucket, so the bucket summary below is
-            # a plain aggregate instead of an ordering by (ts, auto_index).
-            "_is_first": F.lag(F.lit(1)).over(w).isNull(),
-            "_is_last": F.lead(F.lit(1)).over(w).isNull(),
-        }
+    return bucketed.withColumn("_local_run", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def _run_pieces(labeled: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per run and bucket; the rows are partitioned for it already."""
+    return labeled.groupBy(*keys, "_bucket", "_local_run").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max(value).alias("value"),
+        F.count(F.lit(1)).alias("n"),
     )
-    # Same hash partitioning as above (a subset of the keys), so no new shuffle.
-    piece = Window.partitionBy(*keys, "_bucket", "_local_run")
-    return labeled.withColumn("_piece_len", F.count(F.lit(1)).over(piece))
 
 
-def _bucket_links(labeled: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per (series, bucket): offset and continuation flag plus boundary run lengths."""
-    keys = list(keys)
-    first, last = F.col("_is_first"), F.col("_is_last")
-    summary = labeled.groupBy(*keys, "_bucket").agg(
+def _bucket_links(pieces: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Per (series, bucket): offset and continuation flag, and the whole length and end of its first and last run."""
+    first = F.col("_local_run") == 1
+    summary = pieces.groupBy(*keys, "_bucket").agg(
         F.max("_local_run").alias("_n_local"),
-        F.max(F.when(first, F.col(value))).alias("_first_value"),
-        F.max(F.when(last, F.col(value))).alias("_last_value"),
-        F.max(F.when(first, F.col("_piece_len"))).alias("_first_len"),
-        F.max(F.when(last, F.col("_piece_len"))).alias("_last_len"),
+        F.max(F.when(first, F.col("value"))).alias("_first_value"),
+        F.max(F.when(first, F.col("n"))).alias("_first_len"),
+        F.max(F.when(first, F.col("last_ts"))).alias("_first_end"),
+        F.max_by("value", "_local_run").alias("_last_value"),
+        F.max_by("n", "_local_run").alias("_last_len"),
+        F.max("last_ts").alias("_last_end"),
     )
+    if tasks > 1:
+        summary = summary.repartition(tasks, *keys)
     w = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_last = F.lag("_last_value").over(w)
-    cont = (
-        F.when(
-            prev_last.isNotNull()
-            & F.col("_first_value").isNotNull()
-            & (prev_last == F.col("_first_value")),
-            1,
-        )
-        .otherwise(0)
-        .cast("bigint")
-    )
-    linked = summary.withColumn("_cont", cont).withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_n_local") - F.col("_cont")).over(
-                w.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).cast("bigint"),
-    )
+    continues = F.lag("_last_value").over(w) == F.col("_first_value")
+    linked = summary.withColumn("_cont", F.when(continues, 1).otherwise(0).cast("bigint"))
+    before = F.sum(F.col("_n_local") - F.col("_cont")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    # Where the last run of a bucket ends as the first of several in a later one, that bucket's piece is added here.
+    ending = (F.col("_cont") == 1) & (F.col("_n_local") > 1)
     linked = linked.withColumns(
         {
-            "_first_gid": F.col("_offset") + 1 - F.col("_cont"),
-            "_last_gid": F.col("_offset") + F.col("_n_local") - F.col("_cont"),
+            "_offset": F.coalesce(before, F.lit(0)).cast("bigint"),
+            "_next_len": F.lead(F.when(ending, F.col("_first_len"))).over(w),
+            "_next_end": F.lead(F.when(ending, F.col("_first_end"))).over(w),
+        }
+    ).withColumn("_last_run", F.col("_offset") + F.col("_n_local") - F.col("_cont"))
+    run = Window.partitionBy(*keys, "_last_run")
+    totals = linked.withColumns(
+        {
+            "_last_total": F.sum(F.col("_last_len") + F.coalesce("_next_len", F.lit(0))).over(run),
+            "_run_end": F.max(F.greatest("_last_end", "_next_end")).over(run),
         }
     )
-    # Boundary pieces: the first and the last local run of every bucket (one
-    # piece when the bucket holds a single run). Pieces sharing a global id
-    # are one run cut by bucket edges; their lengths add up.
-    pieces = linked.select(
-        *keys,
-        "_bucket",
-        F.explode(
-            F.when(
-                F.col("_n_local") > 1,
-                F.array(
-                    F.struct(F.lit(True).alias("first"), F.col("_first_gid").alias("gid"), F.col("_first_len").alias("len")),
-                    F.struct(F.lit(False).alias("first"), F.col("_last_gid").alias("gid"), F.col("_last_len").alias("len")),
-                ),
-            ).otherwise(
-                F.array(
-                    F.struct(F.lit(True).alias("first"), F.col("_first_gid").alias("gid"), F.col("_first_len").alias("len")),
-                )
-            )
-        ).alias("p"),
-    ).select(*keys, "_bucket", "p.first", "p.gid", "p.len")
-    totals = pieces.withColumn(
-        "total", F.sum("len").over(Window.partitionBy(*keys, "gid"))
-    )
-    boundary = totals.groupBy(*keys, "_bucket").agg(
-        F.max(F.when(F.col("first"), F.col("total"))).alias("_first_total"),
-        F.coalesce(
-            F.max(F.when(~F.col("first"), F.col("total"))),
-            F.max(F.when(F.col("first"), F.col("total"))),
-        ).alias("_last_total"),
-    )
-    return linked.select(*keys, "_bucket", "_n_local", "_cont", "_offset").join(
-        boundary, [*keys, "_bucket"]
-    )
+    first_total = F.when(F.col("_cont") == 1, F.lag("_last_total").over(w)).otherwise(F.col("_first_len"))
+    return totals.select(*keys, "_bucket", "_n_local", "_cont", "_offset", "_last_total", "_run_end", first_total.alias("_first_total"))
 
 
 def flag_runs(
@@ -170,15 +139,18 @@ def flag_runs(
     keys = list(keys)
     if bucket_seconds is None:
         return _label_whole_series(rows, keys, value).select(*rows.columns, "repeat_group", "num_repeats")
-    labeled = _label_local_runs(rows, keys, value, bucket_seconds)
-    links = _bucket_links(labeled, keys, value)
-    joined = labeled.join(links, [*keys, "_bucket"])
+    tasks = _tasks_for(rows)
+    labeled = _label_local_runs(rows, keys, value, bucket_seconds, tasks)
+    links = _bucket_links(_run_pieces(labeled, keys, value), keys, tasks)
+    # Same hash partitioning as the rows have (a subset of the keys), so no new shuffle.
+    piece = Window.partitionBy(*keys, "_bucket", "_local_run")
+    joined = labeled.withColumn("_piece_len", F.count(F.lit(1)).over(piece)).join(links, [*keys, "_bucket"])
     local = F.col("_local_run")
     return joined.withColumns(
         {
             "repeat_group": (F.col("_offset") + local - F.col("_cont")).cast("bigint"),
-            "num_repeats": F.when(local == 1, F.col("_first_total"))
-            .when(local == F.col("_n_local"), F.col("_last_total"))
+            "num_repeats": F.when(local == F.col("_n_local"), F.col("_last_total"))
+            .when(local == 1, F.col("_first_total"))
             .otherwise(F.col("_piece_len"))
             .cast("bigint"),
         }
@@ -194,8 +166,9 @@ def run_table(
     """One row per run: keys, ``repeat_group``, ``first_ts``, ``last_ts``, ``value``, ``num_repeats``.
 
     In the two-level plan runs are built from run pieces (one row per run per
-    bucket), so rows are never joined back and a run spanning many buckets is
-    merged from its pieces. ``bucket_seconds`` is as in ``flag_runs``.
+    bucket), so rows are never joined back. The piece a run starts with takes
+    its length and end from the bucket summaries and stands for the whole run.
+    ``bucket_seconds`` is as in ``flag_runs``.
     """
     keys = list(keys)
     if bucket_seconds is None:
@@ -206,22 +179,17 @@ def run_table(
             F.max(value).alias("value"),
             F.count(F.lit(1)).cast("bigint").alias("num_repeats"),
         )
-    labeled = _label_local_runs(rows, keys, value, bucket_seconds)
-    links = _bucket_links(labeled, keys, value)
-    pieces = labeled.groupBy(*keys, "_bucket", "_local_run").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.max(value).alias("value"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    with_gid = pieces.join(links.select(*keys, "_bucket", "_offset", "_cont"), [*keys, "_bucket"]).withColumn(
-        "repeat_group", (F.col("_offset") + F.col("_local_run") - F.col("_cont")).cast("bigint")
-    )
-    return with_gid.groupBy(*keys, "repeat_group").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.max("value").alias("value"),
-        F.sum("n").cast("bigint").alias("num_repeats"),
+    tasks = _tasks_for(rows)
+    pieces = _run_pieces(_label_local_runs(rows, keys, value, bucket_seconds, tasks), keys, value)
+    local, last = F.col("_local_run"), F.col("_local_run") == F.col("_n_local")
+    started = pieces.join(_bucket_links(pieces, keys, tasks), [*keys, "_bucket"]).where((local > 1) | (F.col("_cont") == 0))
+    return started.select(
+        *keys,
+        (F.col("_offset") + local - F.col("_cont")).cast("bigint").alias("repeat_group"),
+        "first_ts",
+        F.when(last, F.col("_run_end")).otherwise(F.col("last_ts")).alias("last_ts"),
+        "value",
+        F.when(last, F.col("_last_total")).otherwise(F.col("n")).cast("bigint").alias("num_repeats"),
     )
 
 

@@ -17,6 +17,19 @@ def test_runs_in_longer_histories_use_more_tasks(spark, monkeypatch):
     assert sorted(r.num_repeats for r in found.collect()) == [2] * 40 + [3] * 40
 
 
+def test_runs_are_returned_where_they_start(spark, monkeypatch):
+    rows = spark.createDataFrame(series("SS00001", "PSS_SCADA_CLT", "2025-01-01 12:00:00", [1, 2, *[3] * 200, 4]), READINGS_SCHEMA)
+    monkeypatch.setattr(runs, "ROWS_PER_TASK", 20)
+    found = runs.run_table(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "repeat_group" in line]
+    spans = sorted((r.repeat_group, f"{r.first_ts:%d %H:%M}", f"{r.last_ts:%d %H:%M}", r.value, r.num_repeats) for r in found.collect())
+    assert spans == [
+        (1, "01 12:00", "01 12:00", 1, 1), (2, "01 12:15", "01 12:15", 2, 1),
+        (3, "01 12:30", "03 14:15", 3, 200), (4, "03 14:30", "03 14:30", 4, 1),
+    ]
+
+
 def test_backfill_copies_only_feeds_that_repeat_a_value(spark, scratch, monkeypatch):
     stuck = series("SS00001", "PSS_SCADA_CLT", "2025-01-01 08:00:00", [5, 5, 5, 5, 6, 7])
     live = series("SS00002", "PSS_SCADA_CLT", "2025-01-01 08:00:00", range(12))
