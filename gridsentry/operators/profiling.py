@@ -13,6 +13,7 @@ from gridsentry.functions.columns import floor_quarter_hour, minutes_between, ro
 from gridsentry.operators.runs import SERIES
 
 SLOTS_PER_DAY = 96
+ROWS_PER_TASK = 1_000_000
 
 
 def series_profile(readings: DataFrame) -> DataFrame:
@@ -49,13 +50,18 @@ def duplicate_measurements(readings: DataFrame) -> DataFrame:
 
     Few measurements come twice. The others are dropped where a measurement's
     rows first meet, so that only the repeated ones are counted by distinct index and value.
+    They meet in tasks of about ``ROWS_PER_TASK`` rows, so that these sort in memory however large the table is.
     """
     v = F.col("attribute_1")
     same = Window.partitionBy(*SERIES, "ts")
     repeated = F.min("auto_index").over(same) < F.max("auto_index").over(same)
-    rows = readings.select(*SERIES, "ts", "auto_index", "attribute_1").withColumn("_repeated", repeated)
+    rows = readings.select(*SERIES, "ts", "auto_index", "attribute_1")
+    tasks = readings.count() // ROWS_PER_TASK + 1
+    if tasks > 1:
+        rows = rows.repartition(tasks, *SERIES, "ts")
     return (
-        rows.where("_repeated")
+        rows.withColumn("_repeated", repeated)
+        .where("_repeated")
         .groupBy(*SERIES, "ts")
         .agg(
             F.count_distinct("auto_index").alias("n_indexes"),

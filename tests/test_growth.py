@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tables import series, station, write_tables
 
-from gridsentry.operators import runs
+from gridsentry.operators import profiling, runs
 from gridsentry.plans import backfill_jobs
 from gridsentry.sources.tables import READINGS_SCHEMA
 
@@ -30,6 +30,15 @@ def test_runs_are_returned_where_they_start(spark, monkeypatch):
     ]
 
 
+def test_repeated_measurements_of_larger_tables_meet_in_more_tasks(spark, monkeypatch):
+    once = series("SS00001", "PSS_SCADA_CLT", "2025-01-01 00:00:00", range(100))
+    again = [(1000, *once[7][1:])]
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 20, raising=False)
+    found = profiling.duplicate_measurements(spark.createDataFrame(once + again, READINGS_SCHEMA))
+    assert ", 6), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.n_indexes, r.n_rows, r.min_value) for r in found.collect()] == [(2, 2, 7)]
+
+
 def test_backfill_copies_only_feeds_that_repeat_a_value(spark, scratch, monkeypatch):
     stuck = series("SS00001", "PSS_SCADA_CLT", "2025-01-01 08:00:00", [5, 5, 5, 5, 6, 7])
     live = series("SS00002", "PSS_SCADA_CLT", "2025-01-01 08:00:00", range(12))
