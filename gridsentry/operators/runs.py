@@ -59,9 +59,9 @@ def _label_whole_series(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
 _ORDER = ["ts", "auto_index"]
 
 
-def _tasks_for(rows: DataFrame) -> int:
+def _tasks_for(rows: DataFrame, n_rows: int | None) -> int:
     """So many that each holds few rows however large the table is, and can sort in memory."""
-    return rows.count() // ROWS_PER_TASK + 1
+    return (rows.count() if n_rows is None else n_rows) // ROWS_PER_TASK + 1
 
 
 def _label_local_runs(rows: DataFrame, keys: list[str], value: str, bucket_seconds: int, tasks: int) -> DataFrame:
@@ -129,17 +129,19 @@ def flag_runs(
     keys: Sequence[str] = SERIES,
     value: str = "attribute_1",
     bucket_seconds: int | None = DAY_SECONDS,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Every row with its run number ``repeat_group`` and run length ``num_repeats``.
 
     ``rows`` needs the ``keys`` columns, ``ts``, ``auto_index`` and ``value``.
     The two-level plan bounds every task by one bucket of one series; with
-    ``bucket_seconds=None`` each series is sorted whole in one task.
+    ``bucket_seconds=None`` each series is sorted whole in one task. ``n_rows``
+    is about the number of rows; they are counted if it is not given.
     """
     keys = list(keys)
     if bucket_seconds is None:
         return _label_whole_series(rows, keys, value).select(*rows.columns, "repeat_group", "num_repeats")
-    tasks = _tasks_for(rows)
+    tasks = _tasks_for(rows, n_rows)
     labeled = _label_local_runs(rows, keys, value, bucket_seconds, tasks)
     links = _bucket_links(_run_pieces(labeled, keys, value), keys, tasks)
     # Same hash partitioning as the rows have (a subset of the keys), so no new shuffle.
@@ -162,13 +164,14 @@ def run_table(
     keys: Sequence[str] = SERIES,
     value: str = "attribute_1",
     bucket_seconds: int | None = DAY_SECONDS,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per run: keys, ``repeat_group``, ``first_ts``, ``last_ts``, ``value``, ``num_repeats``.
 
     In the two-level plan runs are built from run pieces (one row per run per
     bucket), so rows are never joined back. The piece a run starts with takes
     its length and end from the bucket summaries and stands for the whole run.
-    ``bucket_seconds`` is as in ``flag_runs``.
+    ``bucket_seconds`` and ``n_rows`` are as in ``flag_runs``.
     """
     keys = list(keys)
     if bucket_seconds is None:
@@ -179,7 +182,7 @@ def run_table(
             F.max(value).alias("value"),
             F.count(F.lit(1)).cast("bigint").alias("num_repeats"),
         )
-    tasks = _tasks_for(rows)
+    tasks = _tasks_for(rows, n_rows)
     pieces = _run_pieces(_label_local_runs(rows, keys, value, bucket_seconds, tasks), keys, value)
     local, last = F.col("_local_run"), F.col("_local_run") == F.col("_n_local")
     started = pieces.join(_bucket_links(pieces, keys, tasks), [*keys, "_bucket"]).where((local > 1) | (F.col("_cont") == 0))

@@ -48,7 +48,7 @@ def station_quality_scorecard(spark: SparkSession, data_dir: str, store: str | N
     return scorecard.scorecard(
         scorecard.station_days(t.readings, days_of(t.readings)),
         scorecard.delivered_slots(t.readings),
-        scorecard.stuck_shares(runs.flag_runs(stuck_jobs.series_rows(t))),
+        scorecard.stuck_shares(runs.flag_runs(stuck_jobs.series_rows(t), n_rows=t.about_n_readings())),
         scorecard.daytime_differences(discrepancy_jobs.history_differences(t)),
         scorecard.silent_minutes(gaps.silence_intervals(t.readings, end), end),
     )

@@ -140,7 +140,7 @@ def series_rows(t: Tables) -> DataFrame:
 
 
 def history_runs(t: Tables) -> DataFrame:
-    return runs.run_table(series_rows(t))
+    return runs.run_table(series_rows(t), n_rows=t.about_n_readings())
 
 
 def value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def run_flags_on_readings(spark: SparkSession, data_dir: str, n: int = 4) -> Dat
     cols = ["auto_index", *runs.SERIES, "ts", "attribute_1"]
     night = is_solar_night("ts", "energy_type")
     day_rows = enriched.where(~night).select(*cols)
-    flagged = runs.flag_runs(day_rows)
+    flagged = runs.flag_runs(day_rows, n_rows=t.about_n_readings())
     long = F.col("num_repeats") >= n
     day = flagged.select(
         *cols,
