@@ -30,6 +30,7 @@ WINDOW = 5
 PLAIN_WORDS = 3
 # Share of an item's windows, and of those with enough plain words, that a document must hold.
 LEAST_SHARE = 0.8
+ITEMS_PER_FILE = 10_000  # whose windows are stored together
 
 UNITS = [
     "mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "mg", "tons", "pounds", "l", "ml", "litres",
@@ -63,11 +64,12 @@ def code(token: Column, at: Column) -> Column:
     return F.when(name, folded.bitwiseOR(F.lit(IS_NAME))).otherwise(folded)
 
 
-def coded_windows(texts: DataFrame, id_col: str) -> DataFrame:
-    """``id_col``, ``tokens``, their ``codes`` and ``at``, a row per window."""
-    rows = texts.select(id_col, tokens("text").alias("tokens")).where(F.size("tokens") >= WINDOW)
-    rows = rows.select(id_col, "tokens", F.transform("tokens", code).alias("codes"))
-    return rows.select(id_col, "tokens", "codes", F.explode(F.sequence(F.lit(0), F.size("tokens") - WINDOW)).alias("at"))
+def coded_windows(texts: DataFrame) -> DataFrame:
+    """``tokens`` of ``text``, their ``codes`` and ``at``, a row per window, with the other columns of ``texts``."""
+    others = [c for c in texts.columns if c != "text"]
+    rows = texts.select(*others, tokens("text").alias("tokens")).where(F.size("tokens") >= WINDOW)
+    rows = rows.select(*others, "tokens", F.transform("tokens", code).alias("codes"))
+    return rows.select(*others, "tokens", "codes", F.explode(F.sequence(F.lit(0), F.size("tokens") - WINDOW)).alias("at"))
 
 
 def code_at(k: int) -> Column:
@@ -96,7 +98,7 @@ def item_windows(items: DataFrame) -> DataFrame:
     Forms in which an item has no plain window are left out.
     """
     forms = [F.struct(F.lit(f).alias("form"), template(f).alias("window"), slots(f).alias("item_slots")) for f in (NAMED, FOLDED)]
-    windows = coded_windows(items, "item").select("item", F.col("at").alias("item_at"), F.explode(F.array(*forms)).alias("w"))
+    windows = coded_windows(items).select("item", F.col("at").alias("item_at"), F.explode(F.array(*forms)).alias("w"))
     plain = F.size(F.array_compact("item_slots")) <= WINDOW - PLAIN_WORDS
     windows = windows.select("item", "item_at", "w.*").withColumn("plain", plain)
     return windows.withColumn("any", F.max("plain").over(Window.partitionBy("item", "form"))).where("any").drop("any")
@@ -111,12 +113,13 @@ def rarest_windows(items: DataFrame) -> DataFrame:
 
 
 def matching_windows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Windows of ``docs`` joined with the ``keys`` that have the same hash."""
+    """Windows of ``docs``, with their values in both forms, joined with the ``keys`` that have the same hash."""
     # Without names both forms are the same.
     any_name = reduce(Column.__or__, [has(k, IS_NAME) for k in range(WINDOW)])
     hashes = F.when(any_name, F.array(template(NAMED), template(FOLDED))).otherwise(F.array(template(FOLDED)))
     # The planner sends the benchmark's windows to every task if they are small, and shuffles both sides if not.
-    return coded_windows(docs, "doc").withColumn("window", F.explode(hashes)).join(keys, "window")
+    values = {"named_slots": slots(NAMED), "folded_slots": slots(FOLDED), "window": F.explode(hashes)}
+    return coded_windows(docs).withColumns(values).drop("tokens", "codes").join(keys, "window")
 
 
 def literal_windows(texts: DataFrame, id_col: str, length: int) -> DataFrame:
@@ -147,11 +150,13 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 def found_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc``, ``item``, ``share`` and ``at`` for ``docs`` (``doc``, ``text``) that contain ``items`` (``item``, ``text``)."""
-    windows = stored(item_windows(items), "benchmark-windows")
+    # In few files, so that the planner sees how small the windows are.
+    windows = stored(item_windows(items).repartition(items.count() // ITEMS_PER_FILE + 1), "benchmark-windows")
     pairs = stored(matching_windows(docs, rarest_windows(windows)).select("doc", "item").distinct(), "possible-leaks")
-    searched = docs.join(pairs.select("doc").distinct(), "doc", "left_semi")
-    matches = matching_windows(searched, windows).join(pairs, ["doc", "item"], "left_semi")
-    matches = matches.withColumn("slots", F.when(F.col("form") == NAMED, slots(NAMED)).otherwise(slots(FOLDED))).drop("tokens", "codes")
+    # Each document takes its possible items along. Common windows match far more items, and those matches are never shuffled.
+    searched = docs.join(pairs.groupBy("doc").agg(F.collect_set("item").alias("possible")), "doc")
+    matches = matching_windows(searched, windows).where(F.array_contains("possible", F.col("item"))).drop("possible")
+    matches = matches.withColumn("slots", F.when(F.col("form") == NAMED, F.col("named_slots")).otherwise(F.col("folded_slots"))).drop("named_slots", "folded_slots")
 
     no_slots = F.array().cast("array<string>")
     bare = items.join(windows.select("item").distinct(), "item", "left_anti").withColumn("length", F.least(F.size(tokens("text")), F.lit(WINDOW)))

@@ -102,3 +102,12 @@ def test_agrees_with_comparing_every_text_with_every_item(spark, docs):
     want = expected(texts, items)
     assert 50 < len(want) < 190
     assert leaks(spark, docs, texts, items) == want
+
+
+def test_matches_leave_the_tokens_behind(spark, docs):
+    """A document's tokens stand in the row of each of its windows, so moving them would cost the square of its length."""
+    texts = docs([ITEM]).select("text", "doc_id")
+    items = decontamination.item_windows(texts.withColumnRenamed("doc_id", "item"))
+    matches = decontamination.matching_windows(texts.withColumnRenamed("doc_id", "doc"), items)
+    assert not {"tokens", "codes"} & set(matches.columns)
+    assert matches.where("at = item_at").select("at").distinct().count() == len(ITEM.split()) - 4
