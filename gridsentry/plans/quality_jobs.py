@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridsentry.functions.columns import METER_TAG, SCADA_TAG
 from gridsentry.operators import gaps, latency, power_series, runs, scorecard
 from gridsentry.plans import discrepancy_jobs, stuck_jobs
-from gridsentry.plans.clean_store import clean_tables, corrected_readings
+from gridsentry.plans.clean_store import clean_tables, corrected_power, corrected_readings
 from gridsentry.plans.station_jobs import CLIENT_TAG
 from gridsentry.sources.ingest import days_of
 
@@ -31,7 +31,7 @@ def delivery_latency(spark: SparkSession, data_dir: str, store: str | None = Non
 
 def station_power_series(spark: SparkSession, data_dir: str, max_fill: int = 4, store: str | None = None) -> DataFrame:
     """One quarter-hour power series per station without missing slots, each value marked with its origin."""
-    means = power_series.slot_means(corrected_readings(spark, data_dir, store), POWER_TAGS)
+    means = power_series.slot_means(corrected_power(spark, data_dir, POWER_TAGS, store), POWER_TAGS)
     return power_series.gapless_series(means, POWER_TAGS, max_fill)
 
 

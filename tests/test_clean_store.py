@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
-from tables import reading, ts
+from tables import reading, ts, write_tables
 
 from gridsentry.operators.corrections import MEASUREMENT, latest_deliveries
-from gridsentry.plans.clean_store import CleanStore
+from gridsentry.plans.clean_store import CleanStore, corrected_power
 from gridsentry.sources import ingest, parts
 from gridsentry.sources.tables import READINGS_SCHEMA
 
@@ -111,3 +111,14 @@ def test_a_load_deals_large_days_to_several_tasks_and_moves_rows_once(spark, scr
     assert store.readings_of([*sizes]).count() == 45
     plan = latest_deliveries(placed, ["date", *MEASUREMENT, "_task"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1 + plan.count("BroadcastExchange ") and "SortAggregate" not in plan
+
+
+def test_power_of_some_sources_is_compared_without_other_rows_and_columns(spark, scratch):
+    rows = [*ALL, reading("SS00001", "PSS_INV_01", "2025-01-01 00:00:00", 7.0, auto_index=40)]
+    folder = write_tables(spark, scratch, readings=rows)
+    found = corrected_power(spark, folder, [FEED[1]])
+    assert {(r.substation_id, r.ts): r.attribute_1 for r in found.collect()} == {key: value for key, (_, value, _) in WANT.items()}
+    assert "attribute_2" not in found._jdf.queryExecution().executedPlan().toString()
+    store = f"{scratch}/store"
+    assert sorted(corrected_power(spark, folder, [FEED[1]], store).select(found.columns).collect()) == sorted(found.collect())
+    assert len(corrected(CleanStore(spark, store))) == 3  # by station and time
