@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridsentry.functions.columns import METER_TAG, SCADA_TAG
 from gridsentry.operators import gaps, latency, power_series, runs, scorecard
 from gridsentry.plans import discrepancy_jobs, stuck_jobs
-from gridsentry.plans.clean_store import clean_tables, corrected_power, corrected_readings
+from gridsentry.plans.clean_store import clean_tables, corrected_power
 from gridsentry.plans.station_jobs import CLIENT_TAG
 from gridsentry.sources.ingest import days_of
 
@@ -37,7 +37,7 @@ def station_power_series(spark: SparkSession, data_dir: str, max_fill: int = 4,
 
 def discrepancy_causes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Whether a station's meter differs from SCADA by a shifted clock, by a factor, or by neither."""
-    means = power_series.slot_means(corrected_readings(spark, data_dir, store), [SCADA_TAG, METER_TAG])
+    means = power_series.slot_means(corrected_power(spark, data_dir, [SCADA_TAG, METER_TAG], store), [SCADA_TAG, METER_TAG])
     return power_series.best_shift(means, SCADA_TAG, METER_TAG)
 
 
