@@ -20,7 +20,7 @@ from gridsentry.operators.prepare import ts_literal
 from gridsentry.operators.recovery import GAP, recovery_notices
 from gridsentry.plans import stuck_jobs
 from gridsentry.plans.backfill_jobs import episodes, replayed_discrepancies
-from gridsentry.plans.clean_store import clean_tables, corrected_readings
+from gridsentry.plans.clean_store import clean_tables, corrected_power
 from gridsentry.plans.common import Tables, resolve_as_of, whole_hour
 from gridsentry.session import materialize
 from gridsentry.sources.ingest import stored_or_empty
@@ -88,9 +88,7 @@ def daily_energy_reconciliation(spark: SparkSession, data_dir: str, store: str |
     Works on measurements as last delivered. A quarter-hour's energy is its
     mean power times 0.25 hours; missing ones are not estimated.
     """
-    rows = corrected_readings(spark, data_dir, store).where(
-        F.col("attribute_1").isNotNull() & F.col("source_tag").isin(SCADA_TAG, METER_TAG)
-    )
+    rows = corrected_power(spark, data_dir, [SCADA_TAG, METER_TAG], store).where(F.col("attribute_1").isNotNull())
     energy = lambda tag: F.avg(F.when(F.col("source_tag") == tag, F.col("attribute_1"))) * 0.25
     slots = rows.groupBy("substation_id", floor_quarter_hour("ts").alias("slot")).agg(
         energy(SCADA_TAG).alias("scada"), energy(METER_TAG).alias("meter")
