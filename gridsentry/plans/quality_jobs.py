@@ -26,7 +26,7 @@ POWER_TAGS = [SCADA_TAG, METER_TAG, CLIENT_TAG]
 def delivery_latency(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How many minutes each feed's measurements take to arrive, and how many come too late for any hourly run."""
     t = clean_tables(spark, data_dir, store)
-    return latency.delivery_latency(t.readings, t.deliveries)
+    return latency.delivery_latency(t.readings, t.deliveries, n_rows=t.about_n_readings())
 
 
 def station_power_series(spark: SparkSession, data_dir: str, max_fill: int = 4, store: str | None = None) -> DataFrame:

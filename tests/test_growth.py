@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tables import series, station, write_tables
 
-from gridsentry.operators import profiling, runs
+from gridsentry.operators import latency, profiling, runs
 from gridsentry.plans import backfill_jobs
-from gridsentry.sources.tables import READINGS_SCHEMA
+from gridsentry.sources.tables import DELIVERIES_SCHEMA, READINGS_SCHEMA
 
 
 def test_runs_in_longer_histories_use_more_tasks(spark, monkeypatch):
@@ -48,3 +50,16 @@ def test_backfill_copies_only_feeds_that_repeat_a_value(spark, scratch, monkeypa
     found = backfill_jobs.hourly_stuck_backfill(spark, scratch, "2025-01-01 08:00:00", "2025-01-01 12:00:00").collect()
     assert {r.substation_id for r in copied[0].collect()} == {"SS00001"}
     assert {(r.run_at.hour, r.num_repeats) for r in found} == {(h, n) for h in (9, 10, 11, 12) for n in (4, None)}
+
+
+def shuffles(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_latencies_of_larger_tables_meet_in_more_tasks(spark, monkeypatch):
+    rows = series("SS00001", "PSS_SCADA_CLT", "2025-01-01 00:00:00", range(100))
+    stored = spark.createDataFrame([(r[0], dt.datetime(2025, 1, 3)) for r in rows], DELIVERIES_SCHEMA)
+    monkeypatch.setattr(latency, "ROWS_PER_TASK", 10, raising=False)
+    found = latency.delivery_latency(spark.createDataFrame(rows, READINGS_SCHEMA), stored)
+    assert [", 11), REPARTITION_BY_NUM" in line for line in shuffles(found)] == [True] * 3
+    assert [(r.n_measurements, r.max_minutes, r.n_unseen) for r in found.collect()] == [(100, 2880, 100)]
