@@ -17,7 +17,8 @@ ESCALATION = ["substation_id", "last_ts", "level"]
 def due_escalations(readings: DataFrame, levels: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """A row per silence and level it reached: ``ESCALATION``, ``due_at`` and ``gap_end`` (null if it lasts)."""
     tiers = levels.agg(F.collect_list(F.struct("level", "min_gap_minutes"))).scalar()
-    silences = silence_intervals(readings, as_of, min_minutes=0).withColumn("_tiers", tiers)
+    shortest = levels.agg(F.min("min_gap_minutes")).scalar()
+    silences = silence_intervals(readings, as_of, shortest).withColumn("_tiers", tiers)
     reached = F.filter("_tiers", lambda tier: tier["min_gap_minutes"] <= F.col("gap_minutes"))
     due = silences.select("*", F.explode(reached).alias("tier"))
     return due.select(

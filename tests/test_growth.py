@@ -6,7 +6,7 @@ import datetime as dt
 
 from tables import series, station, write_tables
 
-from gridsentry.operators import latency, profiling, runs
+from gridsentry.operators import gaps, latency, profiling, runs
 from gridsentry.plans import backfill_jobs
 from gridsentry.sources.tables import DELIVERIES_SCHEMA, READINGS_SCHEMA
 
@@ -63,3 +63,12 @@ def test_latencies_of_larger_tables_meet_in_more_tasks(spark, monkeypatch):
     found = latency.delivery_latency(spark.createDataFrame(rows, READINGS_SCHEMA), stored)
     assert [", 11), REPARTITION_BY_NUM" in line for line in shuffles(found)] == [True] * 3
     assert [(r.n_measurements, r.max_minutes, r.n_unseen) for r in found.collect()] == [(100, 2880, 100)]
+
+
+def test_silences_are_found_by_station_and_day(spark):
+    """Only the times next to a silence or to midnight are shuffled a second time."""
+    rows = series("SS00001", "PSS_SCADA_CLT", "2025-01-01 20:00:00", range(16)) + series("SS00001", "PSS_METER_RES", "2025-01-04 23:00:00", range(8))
+    found = gaps.silence_intervals(spark.createDataFrame(rows, READINGS_SCHEMA), "2025-01-05 02:00:00")
+    assert len(shuffles(found)) == 2 and not [line for line in shuffles(found) if "(substation_id" in line and ", ts#" in line.split("), ")[0]]
+    spans = sorted((f"{r.gap_start:%d %H:%M}", r.gap_end and f"{r.gap_end:%d %H:%M}", r.gap_minutes) for r in found.collect())
+    assert spans == [("01 23:45", "04 23:00", 4275), ("05 00:45", None, 75)]
