@@ -67,7 +67,7 @@ def hourly_discrepancy_backfill(
 
 def replayed_discrepancies(t: Tables, start, end, thresholds=(15,), hours=(3,), funcs=("median",)) -> DataFrame:
     rows = period_rows(t, start, end, LOOKBACK_HOURS)
-    diffs = disc.slot_differences(disc.paired_slots(rows, t.substations))
+    diffs = disc.slot_differences(disc.paired_slots(rows, t.substations, by_station=True))
     return disc.sweep_discrepancy_rules(fan_out(diffs, start, end), thresholds, hours, funcs, run_keys=["run_at"])
 
 

@@ -8,6 +8,7 @@ from tables import series, station, write_tables
 
 from gridsentry.operators import gaps, latency, profiling, runs
 from gridsentry.plans import backfill_jobs
+from gridsentry.plans.common import Tables
 from gridsentry.sources.tables import DELIVERIES_SCHEMA, READINGS_SCHEMA
 
 
@@ -72,3 +73,11 @@ def test_silences_are_found_by_station_and_day(spark):
     assert len(shuffles(found)) == 2 and not [line for line in shuffles(found) if "(substation_id" in line and ", ts#" in line.split("), ")[0]]
     spans = sorted((f"{r.gap_start:%d %H:%M}", r.gap_end and f"{r.gap_end:%d %H:%M}", r.gap_minutes) for r in found.collect())
     assert spans == [("01 23:45", "04 23:00", 4275), ("05 00:45", None, 75)]
+
+
+def test_replayed_slots_are_copied_where_their_station_is(spark, scratch):
+    feeds = [series("SS00001", tag, "2025-01-01 08:00:00", [value] * 8) for tag, value in (("PSS_SCADA_CLT", 10), ("PSS_METER_RES", 5))]
+    write_tables(spark, scratch, feeds[0] + feeds[1], [station("SS00001")])
+    found = backfill_jobs.replayed_discrepancies(Tables(spark, scratch), dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 1, 11))
+    assert not [line for line in shuffles(found) if "substation_id" in line and "run_at" in line]
+    assert {r.run_at.hour for r in found.collect()} == {8, 9, 10, 11}
