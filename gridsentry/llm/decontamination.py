@@ -31,6 +31,7 @@ PLAIN_WORDS = 3
 # Share of an item's windows, and of those with enough plain words, that a document must hold.
 LEAST_SHARE = 0.8
 ITEMS_PER_FILE = 10_000  # whose windows are stored together
+KEY_PARTS = 1 << 22  # into which documents fall by their key
 
 UNITS = [
     "mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "mg", "tons", "pounds", "l", "ml", "litres",
@@ -154,7 +155,12 @@ def found_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = stored(item_windows(items).repartition(items.count() // ITEMS_PER_FILE + 1), "benchmark-windows")
     pairs = stored(matching_windows(docs, rarest_windows(windows)).select("doc", "item").distinct(), "possible-leaks")
     # Each document takes its possible items along. Common windows match far more items, and those matches are never shuffled.
-    searched = docs.join(pairs.groupBy("doc").agg(F.collect_set("item").alias("possible")), "doc")
+    # The possible leaks grow with the documents, so both are shuffled. Before that, the parts that leaks fall into,
+    # of which there are never more than KEY_PARTS, leave out almost all other texts.
+    part = F.pmod(F.xxhash64("doc"), F.lit(KEY_PARTS))
+    parts = F.broadcast(pairs.select(part.alias("part")).distinct())
+    likely = docs.join(parts, part == F.col("part"), "left_semi")
+    searched = likely.join(pairs.groupBy("doc").agg(F.collect_set("item").alias("possible")).hint("merge"), "doc")
     matches = matching_windows(searched, windows).where(F.array_contains("possible", F.col("item"))).drop("possible")
     matches = matches.withColumn("slots", F.when(F.col("form") == NAMED, F.col("named_slots")).otherwise(F.col("folded_slots"))).drop("named_slots", "folded_slots")
 

@@ -111,3 +111,11 @@ def test_matches_leave_the_tokens_behind(spark, docs):
     matches = decontamination.matching_windows(texts.withColumnRenamed("doc_id", "doc"), items)
     assert not {"tokens", "codes"} & set(matches.columns)
     assert matches.where("at = item_at").select("at").distinct().count() == len(ITEM.split()) - 4
+
+
+def test_only_texts_that_may_leak_are_shuffled(spark, docs):
+    """The list of possible leaks grows with the documents, so it is joined by a shuffle, but without the other texts."""
+    texts = docs([ITEM]).select(decontamination.F.col("doc_id").alias("doc"), "text")
+    found = decontamination.found_items(texts, texts.withColumnRenamed("doc", "item"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [doc" in plan and "LeftSemi, BuildRight" in plan
